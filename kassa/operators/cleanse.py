@@ -119,12 +119,14 @@ def choose_latest(filtered: DataFrame, spec: FeedSpec) -> DataFrame:
     collision = F.raise_error(F.concat(
         F.lit(f"{spec.name}: two kept rows share the typed key "),
         F.to_json(F.col("__key_lo")), F.lit(" and "), F.to_json(F.col("__key_hi"))))
-    first_key = spec.key[0]
+    # The check rides on a non-key column, so that filters on key columns
+    # (a posting period, a report date) still move below the aggregation.
+    first, *rest = spec.non_key
     return chosen.select(
+        *[F.col(k) for k in spec.key],
         F.when(F.col("__key_lo") != F.col("__key_hi"), collision)
-        .otherwise(F.col(first_key)).alias(first_key),
-        *[F.col(k) for k in spec.key[1:]],
-        *[F.col(f"__win.{n}").alias(n) for n in spec.non_key],
+        .otherwise(F.col(f"__win.{first}")).alias(first),
+        *[F.col(f"__win.{n}").alias(n) for n in rest],
     )
 
 

@@ -23,7 +23,7 @@ thousands, ties away from zero.
 Plan shape. Turnover is summed per account before the join, so the join sees
 one row per account and month and never fans out. Balances, turnover and the
 account snapshot all join on ``account_rk``; currency, ledger and rate slices
-are a few hundred rows and are broadcast behind a row-count check. Several
+are a few hundred rows, which adaptive execution broadcasts once measured. Several
 report dates share one plan: versions are tagged with the report dates they
 cover, and every join carries the report date in its key.
 """
@@ -47,7 +47,7 @@ from kassa.functions import (
     round_four_places,
     round_thousands,
 )
-from kassa.operators.temporal import bounded_broadcast, ts_literal, versions_on
+from kassa.operators.temporal import ts_literal, versions_on
 from kassa.tables import REPORT_SCHEMA
 
 DEFAULT = "default"
@@ -72,10 +72,10 @@ def account_snapshot(accounts: DataFrame, currencies: DataFrame, ledgers: DataFr
     acc = versions_on(accounts, report_dates, "data_actual_date", "data_actual_end_date")
     acc = acc.select("report_day", "account_rk", "account_number", "char_type",
                      "currency_rk", account_prefix("account_number").alias("num_sc"))
-    cur = bounded_broadcast(
+    cur = (
         versions_on(currencies, report_dates, "data_actual_date", "data_actual_end_date")
         .select("report_day", "currency_rk", "currency_code"))
-    led = bounded_broadcast(
+    led = (
         versions_on(ledgers, report_dates, "start_date", "end_date")
         .select("report_day", F.col("ledger_account").cast("string").alias("num_sc"),
                 "ledger_account", "chapter", "characteristic",
@@ -129,7 +129,7 @@ def account_lines(accounts: DataFrame, currencies: DataFrame, ledgers: DataFrame
     close_corrected``. Overlapping versions and rates repeat lines.
     """
     snap = account_snapshot(accounts, currencies, ledgers, report_dates)
-    day_rates = bounded_broadcast(
+    day_rates = (
         versions_on(rates, report_dates, "data_actual_date", "data_actual_end_date")
         .select("report_day", "currency_rk", F.col("reduced_cource").alias("rate")))
     turn = month_turnover_by_account(mart, report_dates)

@@ -3,6 +3,13 @@
 A dimension version is valid from its start to its end date, both inclusive;
 a NULL end date never matches. Overlapping versions match together and so
 repeat the joined row, as the detail tables store intervals as given.
+
+Join strategy is left to the optimizer. The slices joined here (rates by
+day, versions on a few report dates) are bounded by currencies and days, not
+by posting volume; with adaptive execution Spark measures each side after
+its stage runs and broadcasts it only when the measured size is under
+``spark.sql.adaptive.autoBroadcastJoinThreshold``, else keeps the shuffle
+join. No side is forced into a broadcast unchecked.
 """
 
 from __future__ import annotations
@@ -13,12 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension slice, in rows, that is shipped whole to every task. The
-# sides broadcast here are rates or versions already cut to a few report
-# dates, whose size is set by the number of currencies and days, not by the
-# volume of postings; above this bound the join falls back to a shuffle.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def midnight(day: dt.date) -> dt.datetime:
     return dt.datetime.combine(day, dt.time())
@@ -28,16 +29,6 @@ def ts_literal(day: dt.date):
     return F.lit(midnight(day)).cast("timestamp_ntz")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows; else leave it to a shuffle join.
-
-    The count runs on a small dimension slice, so the check costs one short job.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def daily_rates(rates: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Rates expanded to one row per currency, day and valid rate row.
 

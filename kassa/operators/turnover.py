@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassa.functions import fx_convert, thousands, valid_on
-from kassa.operators.temporal import bounded_broadcast, daily_rates, ts_literal
+from kassa.operators.temporal import daily_rates, ts_literal
 
 LEG_COLUMNS = ("on_date", "account_rk", "side", "amount")
 
@@ -78,7 +78,7 @@ def matched_leg_sums(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
         "inner",
     ).select(sums["on_date"], sums["account_rk"], versions["currency_rk"],
              versions["v_start"], "credit_units", "debit_units")
-    day_rates = bounded_broadcast(
+    day_rates = (
         daily_rates(rates, first, last).withColumnRenamed("reduced_cource", "rate"))
     return matched.join(day_rates, ["currency_rk", "on_date"], "left")
 
