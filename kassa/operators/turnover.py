@@ -29,11 +29,14 @@ LEG_COLUMNS = ("on_date", "account_rk", "side", "amount")
 
 
 def posting_legs(postings: DataFrame, first: dt.date | None = None,
-                 last: dt.date | None = None) -> DataFrame:
+                 last: dt.date | None = None, keep_key: bool = False) -> DataFrame:
     """Split postings into legs: ``on_date, account_rk, side, amount``.
 
-    ``side`` is ``'credit'`` or ``'debit'``. One scan yields both legs.
+    ``side`` is ``'credit'`` or ``'debit'``. One scan yields both legs. With
+    ``keep_key`` each leg also carries its posting's key columns.
     """
+    key = [F.col(c).alias(c) for c in ("oper_date", "credit_account_rk",
+                                       "debet_account_rk")] if keep_key else []
     if first is not None:
         postings = postings.where(
             F.col("oper_date").between(ts_literal(first), ts_literal(last)))
@@ -41,43 +44,61 @@ def posting_legs(postings: DataFrame, first: dt.date | None = None,
         F.struct(F.col("oper_date").alias("on_date"),
                  F.col("credit_account_rk").alias("account_rk"),
                  F.lit("credit").alias("side"),
-                 F.col("credit_amount").alias("amount")),
+                 F.col("credit_amount").alias("amount"), *key),
         F.struct(F.col("oper_date").alias("on_date"),
                  F.col("debet_account_rk").alias("account_rk"),
                  F.lit("debit").alias("side"),
-                 F.col("debet_amount").alias("amount")),
+                 F.col("debet_amount").alias("amount"), *key),
     )
     return postings.select(F.inline(legs))
 
 
-def daily_leg_sums(postings: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Own-currency leg sums per posting day and account, before any matching."""
+def daily_leg_sums(postings: DataFrame, first: dt.date | None = None,
+                   last: dt.date | None = None) -> DataFrame:
+    """Own-currency leg sums and leg counts per posting day and account.
+
+    ``credit_units``/``debit_units`` are NULL for a side without legs.
+    """
     legs = posting_legs(postings, first, last)
+    credit, debit = F.col("side") == "credit", F.col("side") == "debit"
     return legs.groupBy("on_date", "account_rk").agg(
-        F.sum(F.when(F.col("side") == "credit", F.col("amount"))).alias("credit_units"),
-        F.sum(F.when(F.col("side") == "debit", F.col("amount"))).alias("debit_units"),
+        F.sum(F.when(credit, F.col("amount"))).alias("credit_units"),
+        F.sum(F.when(debit, F.col("amount"))).alias("debit_units"),
+        F.count_if(credit).alias("credit_legs"),
+        F.count_if(debit).alias("debit_legs"),
     )
 
 
-def matched_leg_sums(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
-                     first: dt.date, last: dt.date) -> DataFrame:
-    """Day-and-account leg sums joined to valid account versions and rates.
+def version_matched_sums(postings: DataFrame, accounts: DataFrame,
+                         first: dt.date | None, last: dt.date | None) -> DataFrame:
+    """Day-and-account leg sums joined to every account version valid that day.
 
-    One row per day, account, matching version and matching rate (or none),
-    with the version's ``currency_rk`` and the ``rate`` (NULL when none).
+    One row per day, account and matching version, with the version's
+    ``currency_rk`` and start; a day and account with no valid version drops.
     """
     sums = daily_leg_sums(postings, first, last)
     versions = accounts.select(
         "account_rk", "currency_rk",
         F.col("data_actual_date").alias("v_start"),
         F.col("data_actual_end_date").alias("v_end"))
-    matched = sums.join(
+    return sums.join(
         versions,
         (sums["account_rk"] == versions["account_rk"])
         & valid_on(sums["on_date"], versions["v_start"], versions["v_end"]),
         "inner",
     ).select(sums["on_date"], sums["account_rk"], versions["currency_rk"],
-             versions["v_start"], "credit_units", "debit_units")
+             versions["v_start"], "credit_units", "debit_units",
+             "credit_legs", "debit_legs")
+
+
+def matched_leg_sums(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
+                     first: dt.date, last: dt.date) -> DataFrame:
+    """Day-and-account leg sums joined to valid account versions and rates.
+
+    One row per day, account, matching version and matching rate (or none),
+    with the version's ``currency_rk`` and the ``rate`` (NULL when none).
+    """
+    matched = version_matched_sums(postings, accounts, first, last)
     day_rates = (
         daily_rates(rates, first, last).withColumnRenamed("reduced_cource", "rate"))
     return matched.join(day_rates, ["currency_rk", "on_date"], "left")
