@@ -11,7 +11,8 @@ from kassa.functions.util import as_column
 
 # One thousandth, used to express amounts in thousands without a division,
 # whose result type would lose scale.
-_THOUSANDTH = F.lit(Decimal("0.001"))
+def _thousandth() -> Column:
+    return F.lit(Decimal("0.001"))
 
 
 def parse_key(col: Column | str) -> Column:
@@ -40,12 +41,12 @@ def fx_convert(amount: Column | str, rate: Column | str) -> Column:
 
 def thousands(col: Column | str) -> Column:
     """An amount of scale 12 in thousands, exactly, as decimal(38,15)."""
-    return as_column(col).cast("decimal(34,12)") * _THOUSANDTH
+    return as_column(col).cast("decimal(34,12)") * _thousandth()
 
 
 def round_thousands(col: Column | str) -> Column:
     """Whole thousands, ties to even, as decimal(16,0)."""
-    return (F.bround(as_column(col), -3) * _THOUSANDTH).cast("decimal(16,0)")
+    return (F.bround(as_column(col), -3) * _thousandth()).cast("decimal(16,0)")
 
 
 def round_four_places(col: Column | str) -> Column:

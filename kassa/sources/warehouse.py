@@ -100,7 +100,7 @@ class Warehouse:
                     f"USING parquet LOCATION '{self._new_location(layer, name)}'")
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database(layer))
+        return self.spark.catalog.tableExists(f"{self.database(layer)}.{name}")
 
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, name))
