@@ -25,8 +25,13 @@ def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, source_dir: str, spec: FeedSpec) -> DataFrame:
-    """A raw feed with its staging columns in table order."""
-    return read_feed(spark, source_dir, spec.name).select(*spec.staging_schema.fieldNames())
+    """A raw feed with its staging columns in table order.
+
+    The schema is given, not inferred, so opening a feed starts no job to
+    read file footers.
+    """
+    path = f"{source_dir.rstrip('/')}/{spec.name}.parquet"
+    return spark.read.schema(spec.staging_schema).parquet(path)
 
 
 @dataclass(frozen=True)
