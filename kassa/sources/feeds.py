@@ -63,3 +63,10 @@ def detail_from_raw(spark: SparkSession, source_dir: str) -> Detail:
     return Detail(postings=t[POSTINGS.name], balances=t[BALANCES.name],
                   accounts=t[ACCOUNTS.name], currencies=t[CURRENCIES.name],
                   rates=t[EXCHANGE_RATES.name], ledgers=t[LEDGER_ACCOUNTS.name])
+
+
+def detail_from_tables(tables: dict[str, DataFrame]) -> Detail:
+    """Detail tables from DataFrames keyed by feed name (for example a warehouse's)."""
+    return Detail(postings=tables[POSTINGS.name], balances=tables[BALANCES.name],
+                  accounts=tables[ACCOUNTS.name], currencies=tables[CURRENCIES.name],
+                  rates=tables[EXCHANGE_RATES.name], ledgers=tables[LEDGER_ACCOUNTS.name])
