@@ -8,7 +8,7 @@ only when complete, so a failure leaves the detail table as it was.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.config import configure, new_namespace, new_warehouse_root
@@ -57,17 +57,57 @@ def stage_rows(wh: Warehouse, spec: FeedSpec, rows: DataFrame, reload: bool = Fa
     return entry
 
 
-def run_detail_load(wh: Warehouse, spec: FeedSpec) -> LogEntry:
+def row_rule_counts(spec: FeedSpec) -> list:
+    """Aggregates counting rows that break a detail table's row-level rules.
+
+    They ride on the write as observed metrics, so checking costs no extra
+    pass. Key uniqueness needs no such check: the keys come out of one
+    aggregation on the typed key and an anti join, so they are unique by
+    construction (the full four-rule check is ``detail_constraint_check``).
+    """
+    def any_of(conds):
+        out = F.lit(False)
+        for c in conds:
+            out = out | c
+        return out
+
+    return [
+        F.count_if(any_of([F.col(k).isNull() for k in spec.key])).alias("key_null"),
+        F.count_if(any_of([F.col(c).isNull() for c in spec.not_null])).alias("not_null"),
+        F.count_if(any_of([F.coalesce(F.length(c) > n, F.lit(False))
+                           for c, n in spec.length_limits.items()])).alias("too_long"),
+    ]
+
+
+class StopRequested(Exception):
+    """Raised by a stop hook to abandon a step before it publishes."""
+
+
+def run_detail_load(wh: Warehouse, spec: FeedSpec,
+                    stop_before_publish: bool = False) -> LogEntry:
     """Cleanse the staged feed and upsert it into its detail table.
 
-    The row count is the number of keys inserted plus keys updated.
+    The row count is the number of keys inserted plus keys updated. The new
+    table version is published only if no row breaks a row-level rule;
+    ``stop_before_publish`` abandons the step after writing, as a job stopped
+    at that point would, to show the old version stays in place.
     """
     start = now()
     try:
         batch = clean_feed(wh.table("source", spec.name), spec)
         merged = upsert_by_key(wh.table("ds", spec.name), batch, spec, flag="__new")
-        merged, obs = count_while_writing(merged, flag="__new")
-        wh.publish("ds", spec.name, merged.drop("__new"))
+        obs = Observation()
+        observed = merged.observe(obs, F.count_if(F.col("__new")).alias("rows"),
+                                  *row_rule_counts(spec))
+
+        def check(location: str) -> None:
+            found = {k: v for k, v in obs.get.items() if k != "rows" and v}
+            if found:
+                raise ValueError(f"{spec.name}: rule violations {found}; not published")
+            if stop_before_publish:
+                raise StopRequested(f"{spec.name}: stopped before publishing {location}")
+
+        wh.publish("ds", spec.name, observed.drop("__new"), check=check)
         entry = LogEntry(f"ds.{spec.name}", start, now(), "Update finished",
                          None, int(obs.get["rows"]))
     except Exception as exc:
@@ -141,3 +181,70 @@ def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     load_warehouse(wh, raw_feeds(spark, source_dir))
     return wh.logs().select("table_name", "status", "rows_count", "error_message",
                             "start_time", "end_time")
+
+
+# -- reloads and restarts ----------------------------------------------------------
+
+# Deliveries up to this batch make the first balance load of the reload job.
+FIRST_BALANCE_BATCHES = 120
+
+
+def balance_feed_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the balance deliveries up to batch 120, then reload the whole feed.
+
+    The reload empties and refills staging, then upserts again: changed rows
+    are updated in place and no key is duplicated.
+    """
+    wh = open_warehouse(spark, "reload")
+    spec = FEEDS["ft_balance_f"]
+    raw = read_raw(spark, source_dir, spec)
+    stage_rows(wh, spec, raw.where(F.col("batch_no") <= FIRST_BALANCE_BATCHES))
+    run_detail_load(wh, spec)
+    stage_rows(wh, spec, raw, reload=True)
+    entry = run_detail_load(wh, spec)
+    if entry.status != "Update finished":
+        raise RuntimeError(f"balance reload failed: {entry.error_message}")
+    return wh.table("ds", spec.name)
+
+
+def load_rerun_idempotent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rerun the detail loads after a stop and compare with one clean run.
+
+    The posting load is stopped once after writing but before publishing;
+    then all six loads run again from the start, and once more. Each final
+    detail table is compared, as a multiset, with a single clean load.
+    """
+    from kassa.sources.report_csv import multiset_difference
+
+    raw = raw_feeds(spark, source_dir)
+    clean = open_warehouse(spark, "clean")
+    load_warehouse(clean, raw)
+    wh = open_warehouse(spark, "rerun")
+    for name in LOAD_ORDER:
+        stage_rows(wh, FEEDS[name], raw[name])
+    for name in LOAD_ORDER:
+        run_detail_load(wh, FEEDS[name], stop_before_publish=(name == "ft_posting_f"))
+        if name == "ft_posting_f":
+            break
+    for _ in range(2):
+        for name in LOAD_ORDER:
+            run_detail_load(wh, FEEDS[name])
+    parts = []
+    for name in LOAD_ORDER:
+        a, b = clean.table("ds", name), wh.table("ds", name)
+        tag = F.lit(name).alias("table_name")
+        parts += [
+            multiset_difference(a, b).select(tag, F.lit("x").alias("m"), F.col("rows").alias("v")),
+            multiset_difference(b, a).select(tag, F.lit("y").alias("m"), F.col("rows").alias("v")),
+            a.agg(F.count(F.lit(1)).alias("v")).select(tag, F.lit("n").alias("m"), "v"),
+        ]
+    metrics = parts[0]
+    for p in parts[1:]:
+        metrics = metrics.unionByName(p)
+
+    def metric(m: str):
+        return F.max(F.when(F.col("m") == m, F.col("v")))
+
+    return metrics.groupBy("table_name").agg(
+        metric("n").cast("bigint").alias("row_count"),
+        ((metric("x") == 0) & (metric("y") == 0)).alias("rows_equal"))

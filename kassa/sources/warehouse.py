@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -111,17 +111,22 @@ class Warehouse:
         self.publish(layer, name, self.spark.createDataFrame([], schema))
 
     # -- writes ------------------------------------------------------------------
-    def publish(self, layer: str, name: str, rows: DataFrame) -> str:
+    def publish(self, layer: str, name: str, rows: DataFrame,
+                check: Callable[[str], None] | None = None) -> str:
         """Replace a table's rows with ``rows``, all or nothing.
 
         ``rows`` is written to a new version directory; any failure while it
-        is computed or written raises before the table is touched. The table
-        is then repointed and its cached file listing refreshed.
+        is computed or written raises before the table is touched. ``check``,
+        when given, is called with the written location and may raise to
+        stop publication (a failed validation, a stopped job). The table is
+        then repointed and its cached file listing refreshed.
         """
         schema = table_schemas()[(layer, name)]
         location = self._new_location(layer, name)
         rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
             .write.mode("errorifexists").parquet(location)
+        if check is not None:
+            check(location)
         self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} SET LOCATION '{location}'")
         self.spark.catalog.refreshTable(self.qualified(layer, name))
         return location
