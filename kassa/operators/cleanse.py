@@ -100,18 +100,20 @@ def _raw_key(spec: FeedSpec) -> Column:
     return F.struct(*[F.col(k).alias(k) for k in spec.key])
 
 
-def choose_latest(filtered: DataFrame, spec: FeedSpec) -> DataFrame:
+def choose_latest(filtered: DataFrame, spec: FeedSpec, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per typed key: the kept row's raw non-key texts.
 
     Output: the typed key columns plus every non-key column as raw text.
-    Fails at run time if two raw key groups type to the same key.
+    Fails at run time if two raw key groups type to the same key. With
+    ``by``, the choice is made separately within each value of those columns
+    (for example per delivery batch), which are kept in the output.
     """
     typed_key = [type_value(spec.column(k), F.col(k)).alias(k) for k in spec.key]
     chosen = (
         filtered
-        .select(*typed_key, choice_order(spec).alias("__win"),
+        .select(*by, *typed_key, choice_order(spec).alias("__win"),
                 _raw_key(spec).alias("__raw_key"))
-        .groupBy(*spec.key)
+        .groupBy(*by, *spec.key)
         .agg(F.max("__win").alias("__win"),
              F.min("__raw_key").alias("__key_lo"),
              F.max("__raw_key").alias("__key_hi"))
@@ -123,16 +125,19 @@ def choose_latest(filtered: DataFrame, spec: FeedSpec) -> DataFrame:
     # (a posting period, a report date) still move below the aggregation.
     first, *rest = spec.non_key
     return chosen.select(
-        *[F.col(k) for k in spec.key],
+        *[F.col(b) for b in by], *[F.col(k) for k in spec.key],
         F.when(F.col("__key_lo") != F.col("__key_hi"), collision)
         .otherwise(F.col(f"__win.{first}")).alias(first),
         *[F.col(f"__win.{n}").alias(n) for n in rest],
     )
 
 
-def type_detail(chosen: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Type the kept rows' non-key columns; order columns as the table."""
-    cols = []
+def type_detail(chosen: DataFrame, spec: FeedSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Type the kept rows' non-key columns; order columns as the table.
+
+    Columns named in ``keep`` are passed through first, untouched.
+    """
+    cols = [F.col(k) for k in keep]
     for c in spec.columns:
         if c.name in spec.key:
             cols.append(F.col(c.name))
