@@ -102,6 +102,11 @@ class Warehouse:
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database(layer)}.{name}")
 
+    def location(self, layer: str, name: str) -> str:
+        """The version directory a table currently points at."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}").collect()
+        return next(r["data_type"] for r in rows if r["col_name"] == "Location")
+
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, name))
 
