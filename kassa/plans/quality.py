@@ -291,3 +291,38 @@ def trial_balance_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     j = lines.where(F.col("dt") >= F.lit(MONTH_ENDS[1])).join(prev, cond, "left")
     return j.select("dt", "plan", "num_sc", "a_p", "iitg", "prev_iitg", "vitg", "prev_vitg",
                     (F.col("iitg") - F.col("prev_iitg")).cast("decimal(33,4)").alias("d_iitg"))
+
+
+def report_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of January's turnover reaches the Form 101 account lines.
+
+    Per side: the mart total, the total over account lines (a repeated line
+    counts again), and the mart total of accounts that have no line at all,
+    with their number.
+    """
+    d = detail(spark, source_dir)
+    mart = turnover_for(d, JANUARY)
+    lines = lines_for(d, mart, [REPORT_DATE])
+    covered = lines.select("account_rk").distinct().withColumn("__line", F.lit(True))
+    m = mart.join(covered, "account_rk", "left")
+    missing = F.col("__line").isNull()
+    mart_sums = m.agg(
+        F.sum("debet_amount_rub").alias("mart_d"), F.sum("credit_amount_rub").alias("mart_c"),
+        F.sum(F.when(missing, F.col("debet_amount_rub"))).alias("miss_d"),
+        F.sum(F.when(missing, F.col("credit_amount_rub"))).alias("miss_c"),
+        F.countDistinct(F.when(missing, F.col("account_rk"))).alias("n_missing"))
+    line_sums = lines.agg(F.sum("d").alias("rep_d"), F.sum("c").alias("rep_c"))
+    # Both sides are single rows; they join on a constant key.
+    key = F.lit(1).alias("__k")
+    j = mart_sums.select("*", key).join(line_sums.select("*", key), "__k")
+    zero = F.lit(0).cast("decimal(38,12)")
+
+    def side(name: str, s: str) -> F.Column:
+        return F.struct(F.lit(name).alias("side"),
+                        F.coalesce(F.col(f"mart_{s}"), zero).cast("decimal(38,12)").alias("mart_rub"),
+                        F.coalesce(F.col(f"rep_{s}"), zero).cast("decimal(38,12)").alias("report_rub"),
+                        F.coalesce(F.col(f"miss_{s}"), zero).cast("decimal(38,12)")
+                        .alias("missing_rub"),
+                        F.col("n_missing").cast("bigint").alias("n_missing_accounts"))
+
+    return j.select(F.inline(F.array(side("debet", "d"), side("credit", "c"))))
