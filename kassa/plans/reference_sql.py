@@ -149,7 +149,7 @@ FROM (
 ) WHERE rn = 1
 """
 
-_DETAIL_CTES = f"""
+DETAIL_CTES = f"""
 postings AS ({POSTINGS_DETAIL_SQL}),
 balances AS ({BALANCES_DETAIL_SQL}),
 accounts AS ({ACCOUNTS_DETAIL_SQL}),
@@ -159,7 +159,7 @@ ledgers AS ({LEDGERS_DETAIL_SQL})
 """
 
 
-def _turnover_body(first: str, last: str) -> str:
+def turnover_body(first: str, last: str) -> str:
     """Turnover leg by leg: every leg joined to its versions and rates."""
     return f"""
 legs AS (
@@ -199,12 +199,12 @@ FROM turnover
 
 # Daily account turnover in roubles for January 2024.
 ACCOUNT_TURNOVER_SQL = (
-    f"WITH {_DETAIL_CTES}, {_turnover_body('2024-01-01', '2024-01-31')}"
+    f"WITH {DETAIL_CTES}, {turnover_body('2024-01-01', '2024-01-31')}"
     + _TURNOVER_SELECT)
 
 # The same calculation over the whole half-year.
 TURNOVER_HALF_YEAR_SQL = (
-    f"WITH {_DETAIL_CTES}, {_turnover_body('2024-01-01', '2024-06-30')}"
+    f"WITH {DETAIL_CTES}, {turnover_body('2024-01-01', '2024-06-30')}"
     + _TURNOVER_SELECT)
 
 
@@ -300,22 +300,22 @@ _HALF_YEAR = ["2024-01-31", "2024-02-29", "2024-03-31", "2024-04-30", "2024-05-3
 
 # Per-account Form 101 lines for 2024-01-31.
 TRIAL_BALANCE_ACCOUNT_LINES_SQL = (
-    f"WITH {_DETAIL_CTES}, {_turnover_body('2024-01-01', '2024-01-31')}, "
+    f"WITH {DETAIL_CTES}, {turnover_body('2024-01-01', '2024-01-31')}, "
     f"{_lines_body(_JANUARY)}\n"
     "SELECT account_rk, plan, num_sc, char_type, currency_code, b, n, d, c, open_default,\n"
     "       close_default, open_corrected, close_corrected FROM account_lines")
 
 # Form 101 for 2024-01-31, default counting.
 TRIAL_BALANCE_SQL = (
-    f"WITH {_DETAIL_CTES}, {_turnover_body('2024-01-01', '2024-01-31')}, "
+    f"WITH {DETAIL_CTES}, {turnover_body('2024-01-01', '2024-01-31')}, "
     f"{_lines_body(_JANUARY)}" + _report_select("default"))
 
 # Form 101 for 2024-01-31, corrected counting.
 TRIAL_BALANCE_CORRECTED_SQL = (
-    f"WITH {_DETAIL_CTES}, {_turnover_body('2024-01-01', '2024-01-31')}, "
+    f"WITH {DETAIL_CTES}, {turnover_body('2024-01-01', '2024-01-31')}, "
     f"{_lines_body(_JANUARY)}" + _report_select("corrected"))
 
 # Form 101 for each month end of the half-year, from the half-year mart.
 TRIAL_BALANCE_SERIES_SQL = (
-    f"WITH {_DETAIL_CTES}, {_turnover_body('2024-01-01', '2024-06-30')}, "
+    f"WITH {DETAIL_CTES}, {turnover_body('2024-01-01', '2024-06-30')}, "
     f"{_lines_body(_HALF_YEAR)}" + _report_select("default"))
