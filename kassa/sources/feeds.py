@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,39 +34,43 @@ def read_raw(spark: SparkSession, source_dir: str, spec: FeedSpec) -> DataFrame:
     return spark.read.schema(spec.staging_schema).parquet(path)
 
 
-@dataclass(frozen=True)
 class Detail:
-    """The six typed detail tables."""
+    """The six typed detail tables, each built on first use.
 
-    postings: DataFrame
-    balances: DataFrame
-    accounts: DataFrame
-    currencies: DataFrame
-    rates: DataFrame
-    ledgers: DataFrame
+    Building a DataFrame runs analysis on the driver, so a query that needs
+    three of the tables does not pay for the other three.
+    """
+
+    _ATTRS = {"postings": POSTINGS.name, "balances": BALANCES.name,
+              "accounts": ACCOUNTS.name, "currencies": CURRENCIES.name,
+              "rates": EXCHANGE_RATES.name, "ledgers": LEDGER_ACCOUNTS.name}
+
+    def __init__(self, build: Callable[[str], DataFrame]):
+        self._build = build
+        self._tables: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self._build(name)
+        return self._tables[name]
+
+    def __getattr__(self, attr: str) -> DataFrame:
+        if attr.startswith("_") or attr not in self._ATTRS:
+            raise AttributeError(attr)
+        return self.table(self._ATTRS[attr])
 
     def by_name(self) -> dict[str, DataFrame]:
-        return {
-            POSTINGS.name: self.postings, BALANCES.name: self.balances,
-            ACCOUNTS.name: self.accounts, CURRENCIES.name: self.currencies,
-            EXCHANGE_RATES.name: self.rates, LEDGER_ACCOUNTS.name: self.ledgers,
-        }
+        return {name: self.table(name) for name in FEEDS}
 
 
 def detail_from_raw(spark: SparkSession, source_dir: str) -> Detail:
     """Detail tables as one load of each whole raw feed into empty targets.
 
-    The result is lazy: each table is cleansed when a query uses it.
+    Each table is cleansed lazily, when a query first uses it.
     """
-    t = {name: clean_feed(read_raw(spark, source_dir, spec), spec)
-         for name, spec in FEEDS.items()}
-    return Detail(postings=t[POSTINGS.name], balances=t[BALANCES.name],
-                  accounts=t[ACCOUNTS.name], currencies=t[CURRENCIES.name],
-                  rates=t[EXCHANGE_RATES.name], ledgers=t[LEDGER_ACCOUNTS.name])
+    return Detail(lambda name: clean_feed(read_raw(spark, source_dir, FEEDS[name]), FEEDS[name]))
 
 
 def detail_from_tables(tables: dict[str, DataFrame]) -> Detail:
     """Detail tables from DataFrames keyed by feed name (for example a warehouse's)."""
-    return Detail(postings=tables[POSTINGS.name], balances=tables[BALANCES.name],
-                  accounts=tables[ACCOUNTS.name], currencies=tables[CURRENCIES.name],
-                  rates=tables[EXCHANGE_RATES.name], ledgers=tables[LEDGER_ACCOUNTS.name])
+    return Detail(lambda name: tables[name])
