@@ -8,6 +8,8 @@ only when complete, so a failure leaves the detail table as it was.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,10 +120,22 @@ def run_detail_load(wh: Warehouse, spec: FeedSpec,
 
 
 def load_warehouse(wh: Warehouse, raw: dict[str, DataFrame],
-                   feeds: tuple[str, ...] = LOAD_ORDER) -> list[LogEntry]:
-    """Stage each raw feed, then run the detail loads, continuing past failures."""
-    entries = [stage_rows(wh, FEEDS[name], raw[name]) for name in feeds]
-    entries += [run_detail_load(wh, FEEDS[name]) for name in feeds]
+                   feeds: tuple[str, ...] = LOAD_ORDER, parallel: bool = True) -> list[LogEntry]:
+    """Stage each raw feed, then run the detail loads, continuing past failures.
+
+    The feeds are independent, so with ``parallel`` the six stagings run as
+    concurrent Spark jobs, and then the six detail loads do; the scheduler
+    fills the cluster with the small dimension loads while the posting load
+    runs. Every step still logs its own audit row and never raises.
+    """
+    def each(step, names):
+        if not parallel:
+            return [step(name) for name in names]
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            return list(pool.map(step, names))
+
+    entries = each(lambda name: stage_rows(wh, FEEDS[name], raw[name]), feeds)
+    entries += each(lambda name: run_detail_load(wh, FEEDS[name]), feeds)
     return entries
 
 

@@ -15,6 +15,7 @@ time travel and audit; nothing here deletes data.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -75,6 +76,9 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.namespace = namespace
         self._next_log_id: int | None = None
+        # Steps may run in parallel threads; audit rows are appended one
+        # write at a time so their ids stay unique and appends never overlap.
+        self._log_lock = threading.Lock()
 
     # -- names and locations -------------------------------------------------
     def database(self, layer: str) -> str:
@@ -149,6 +153,10 @@ class Warehouse:
         entries = list(entries)
         if not entries:
             return
+        with self._log_lock:
+            self._append_log(entries)
+
+    def _append_log(self, entries: list[LogEntry]) -> None:
         if self._next_log_id is None:
             top = self.table("logs", "logs").agg(F.max("id")).first()[0]
             self._next_log_id = (top or 0) + 1
