@@ -6,7 +6,7 @@ versions are matched by plain range joins and running balances by
 correlated sums. The tests run them in DuckDB and compare with Spark.
 """
 
-from kassa.plans.reference_sql import DETAIL_CTES, turnover_body
+from kassa.plans.reference_sql import DETAIL_CTES, lines_body, turnover_body
 
 _HALF = f"WITH {DETAIL_CTES}, {turnover_body('2024-01-01', '2024-06-30')}"
 _MONTHLY = """,
@@ -263,3 +263,243 @@ SELECT on_date, debits, credits, n_postings,
             + SUM(debits - credits) OVER (ORDER BY on_date) AS DECIMAL(38,4)) AS position
 FROM daily
 """
+
+_JAN = f"WITH {DETAIL_CTES}, {turnover_body('2024-01-01', '2024-01-31')}"
+
+# Postings whose two legs differ in roubles; first valid version and rate per leg.
+POSTING_LEG_IMBALANCE_SQL = f"""
+WITH {DETAIL_CTES},
+legs AS (
+  SELECT p.*,
+    EXISTS (SELECT 1 FROM accounts a WHERE a.account_rk = p.credit_account_rk
+            AND p.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date) AS c_has,
+    EXISTS (SELECT 1 FROM accounts a WHERE a.account_rk = p.debet_account_rk
+            AND p.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date) AS d_has,
+    (SELECT a.currency_rk FROM accounts a WHERE a.account_rk = p.credit_account_rk
+       AND p.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+     ORDER BY a.data_actual_date LIMIT 1) AS c_cur,
+    (SELECT a.currency_rk FROM accounts a WHERE a.account_rk = p.debet_account_rk
+       AND p.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+     ORDER BY a.data_actual_date LIMIT 1) AS d_cur
+  FROM postings p
+),
+valued AS (
+  SELECT l.*,
+    (SELECT r.reduced_cource FROM rates r WHERE r.currency_rk = l.c_cur
+       AND l.oper_date BETWEEN r.data_actual_date AND r.data_actual_end_date
+     ORDER BY r.data_actual_date LIMIT 1) AS c_rate,
+    (SELECT r.reduced_cource FROM rates r WHERE r.currency_rk = l.d_cur
+       AND l.oper_date BETWEEN r.data_actual_date AND r.data_actual_end_date
+     ORDER BY r.data_actual_date LIMIT 1) AS d_rate
+  FROM legs l
+),
+rub AS (
+  SELECT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount,
+    CAST(CASE WHEN c_has THEN credit_amount * COALESCE(c_rate, 1) END AS DECIMAL(38,12)) AS credit_rub,
+    CAST(CASE WHEN d_has THEN debet_amount * COALESCE(d_rate, 1) END AS DECIMAL(38,12)) AS debet_rub
+  FROM valued
+)
+SELECT *, CAST(debet_rub - credit_rub AS DECIMAL(38,12)) AS difference FROM rub
+WHERE abs(debet_rub - credit_rub) > 0.01 OR ((credit_rub IS NULL) <> (debet_rub IS NULL))
+"""
+
+# Monthly postings between accounts whose first valid versions differ in currency.
+CROSS_CURRENCY_POSTINGS_SQL = f"""
+WITH {DETAIL_CTES},
+cur AS (
+  SELECT p.*,
+    (SELECT a.currency_rk FROM accounts a WHERE a.account_rk = p.debet_account_rk
+       AND p.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+     ORDER BY a.data_actual_date LIMIT 1) AS d_cur,
+    (SELECT a.currency_rk FROM accounts a WHERE a.account_rk = p.credit_account_rk
+       AND p.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+     ORDER BY a.data_actual_date LIMIT 1) AS c_cur
+  FROM postings p
+)
+SELECT CAST(date_trunc('month', oper_date) AS DATE) AS month, d_cur AS debet_currency_rk,
+       c_cur AS credit_currency_rk, COUNT(*) AS n_postings,
+       CAST(SUM(debet_amount) AS DECIMAL(38,4)) AS debet_units,
+       CAST(SUM(credit_amount) AS DECIMAL(38,4)) AS credit_units
+FROM cur WHERE d_cur IS NOT NULL AND c_cur IS NOT NULL AND d_cur <> c_cur
+GROUP BY 1, 2, 3
+"""
+
+# January report lines without turnover, per account.
+DORMANT_ACCOUNTS_SQL = _JAN + ", " + lines_body(["2024-01-31"]) + """
+SELECT account_rk, num_sc, char_type, bool_and(b IS NULL) AS b_missing,
+       CAST(SUM(b) AS DECIMAL(38,12)) AS opening
+FROM account_lines WHERE n = 0 GROUP BY 1, 2, 3
+"""
+
+# January turnover covered by the report's account lines.
+REPORT_COVERAGE_SQL = _JAN + ", " + lines_body(["2024-01-31"]) + """,
+missing AS (SELECT * FROM turnover t
+            WHERE NOT EXISTS (SELECT 1 FROM account_lines l WHERE l.account_rk = t.account_rk))
+SELECT 'debet' AS side, CAST((SELECT SUM(debet_amount_rub) FROM turnover) AS DECIMAL(38,12)),
+       CAST((SELECT SUM(d) FROM account_lines) AS DECIMAL(38,12)),
+       CAST(COALESCE((SELECT SUM(debet_amount_rub) FROM missing), 0) AS DECIMAL(38,12)),
+       (SELECT COUNT(DISTINCT account_rk) FROM missing)
+UNION ALL
+SELECT 'credit', CAST((SELECT SUM(credit_amount_rub) FROM turnover) AS DECIMAL(38,12)),
+       CAST((SELECT SUM(c) FROM account_lines) AS DECIMAL(38,12)),
+       CAST(COALESCE((SELECT SUM(credit_amount_rub) FROM missing), 0) AS DECIMAL(38,12)),
+       (SELECT COUNT(DISTINCT account_rk) FROM missing)
+"""
+
+# Account versions valid on 2024-01-31 that the report leaves out, and why.
+UNMATCHED_LEDGER_PREFIX_SQL = f"""
+WITH {DETAIL_CTES},
+v AS (
+  SELECT a.*, substr(CAST(a.account_number AS VARCHAR), 1, 5) AS num_sc FROM accounts a
+  WHERE TIMESTAMP '2024-01-31' BETWEEN a.data_actual_date AND a.data_actual_end_date
+),
+r AS (
+  SELECT account_rk, data_actual_date, num_sc,
+    CASE WHEN account_number IS NULL THEN 'no_number'
+         WHEN NOT EXISTS (SELECT 1 FROM ledgers l WHERE CAST(l.ledger_account AS VARCHAR) = v.num_sc
+                          AND TIMESTAMP '2024-01-31' BETWEEN l.start_date AND l.end_date)
+           THEN 'no_ledger'
+         WHEN NOT EXISTS (SELECT 1 FROM currencies c WHERE c.currency_rk = v.currency_rk
+                          AND TIMESTAMP '2024-01-31' BETWEEN c.data_actual_date AND c.data_actual_end_date)
+           THEN 'no_currency' END AS reason
+  FROM v
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+# Accounts with an odd side, or one contradicting their ledger's characteristic.
+ACCOUNT_SIDE_MISMATCH_SQL = f"""
+WITH {DETAIL_CTES}
+SELECT account_rk, data_actual_date, char_type, CAST(NULL AS INTEGER) AS ledger_account,
+       CAST(NULL AS VARCHAR) AS characteristic, 'bad_type' AS reason
+FROM accounts WHERE char_type IS NULL OR char_type NOT IN ('A', 'P')
+UNION ALL
+SELECT a.account_rk, a.data_actual_date, a.char_type, l.ledger_account, l.characteristic,
+       'ledger_differs'
+FROM accounts a JOIN ledgers l
+  ON CAST(l.ledger_account AS VARCHAR) = substr(CAST(a.account_number AS VARCHAR), 1, 5)
+ AND a.data_actual_date BETWEEN l.start_date AND l.end_date
+WHERE a.char_type IN ('A', 'P')
+  AND a.char_type IS DISTINCT FROM CASE l.characteristic WHEN 'А' THEN 'A' WHEN 'П' THEN 'P' END
+"""
+
+# Accounts valid on 2024-03-31 with ledger chapter, currency class and side.
+ACCOUNT_SNAPSHOT_AS_OF_SQL = f"""
+WITH {DETAIL_CTES}
+SELECT a.account_rk, a.account_number, substr(CAST(a.account_number AS VARCHAR), 1, 5) AS num_sc,
+       a.char_type, CASE WHEN a.char_type = 'A' THEN '1' ELSE '2' END AS a_p, l.chapter,
+       a.currency_rk, c.currency_code,
+       CASE WHEN c.currency_code IN ('643', '810') THEN 'local'
+            WHEN c.currency_code IS NOT NULL THEN 'foreign' END AS currency_class
+FROM accounts a
+JOIN currencies c ON c.currency_rk = a.currency_rk
+ AND TIMESTAMP '2024-03-31' BETWEEN c.data_actual_date AND c.data_actual_end_date
+JOIN ledgers l ON CAST(l.ledger_account AS VARCHAR) = substr(CAST(a.account_number AS VARCHAR), 1, 5)
+ AND TIMESTAMP '2024-03-31' BETWEEN l.start_date AND l.end_date
+WHERE TIMESTAMP '2024-03-31' BETWEEN a.data_actual_date AND a.data_actual_end_date
+"""
+
+# Month-end balances per account currency and side.
+CURRENCY_EXPOSURE_SQL = f"""
+WITH {DETAIL_CTES}
+SELECT b.on_date AS month_end, a.currency_rk, a.char_type, COUNT(DISTINCT b.account_rk) AS n_accounts,
+       CAST(SUM(b.balance_out) AS DECIMAL(38,4)) AS balance_units,
+       CAST(SUM(b.balance_out * COALESCE(r.reduced_cource, 1)) AS DECIMAL(38,12)) AS balance_rub
+FROM balances b
+JOIN accounts a ON a.account_rk = b.account_rk
+ AND b.on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+LEFT JOIN rates r ON r.currency_rk = a.currency_rk
+ AND b.on_date BETWEEN r.data_actual_date AND r.data_actual_end_date
+WHERE b.on_date IN (TIMESTAMP '2023-12-31', TIMESTAMP '2024-01-31', TIMESTAMP '2024-02-29',
+                    TIMESTAMP '2024-03-31', TIMESTAMP '2024-04-30', TIMESTAMP '2024-05-31',
+                    TIMESTAMP '2024-06-30')
+GROUP BY 1, 2, 3
+"""
+
+# Average, lowest and highest end-of-day balance per account and month. The
+# average is rounded half up in integer arithmetic on ten-thousandths, since
+# DuckDB divides decimals in floating point.
+AVERAGE_DAILY_BALANCE_SQL = f"""
+WITH daily AS ({ACCOUNT_DAILY_RUNNING_BALANCE_SQL}),
+g AS (
+  SELECT account_rk, CAST(date_trunc('month', on_date) AS DATE) AS month,
+         CAST(SUM(balance) * 10000 AS HUGEINT) AS units, CAST(day(last_day(min(on_date))) AS HUGEINT) AS n,
+         MIN(balance) AS lo, MAX(balance) AS hi
+  FROM daily GROUP BY 1, 2
+)
+SELECT account_rk, month,
+       CAST(CAST(sign(units) * ((2 * abs(units) + n) // (2 * n)) AS DECIMAL(38,0)) * 0.0001
+            AS DECIMAL(38,4)) AS avg_balance,
+       CAST(lo AS DECIMAL(38,4)) AS min_balance, CAST(hi AS DECIMAL(38,4)) AS max_balance
+FROM g
+"""
+
+_SIDES = """
+ends AS (SELECT CAST(e AS TIMESTAMP) AS month_end, CAST(p AS TIMESTAMP) AS prev_end
+  FROM (VALUES (DATE '2024-01-31', DATE '2023-12-31'), (DATE '2024-02-29', DATE '2024-01-31'),
+               (DATE '2024-03-31', DATE '2024-02-29'), (DATE '2024-04-30', DATE '2024-03-31'),
+               (DATE '2024-05-31', DATE '2024-04-30'), (DATE '2024-06-30', DATE '2024-05-31'))
+  t(e, p)),
+sides AS (
+  SELECT e.month_end, a.account_rk,
+         arg_max(a.char_type, (a.data_actual_end_date >= e.month_end, a.data_actual_date)) AS side
+  FROM ends e JOIN accounts a ON a.data_actual_date <= e.month_end
+  GROUP BY 1, 2
+),
+moves AS (
+  SELECT e.month_end, m.account_rk, SUM(m.dr) AS debits, SUM(m.cr) AS credits
+  FROM ends e JOIN (
+    SELECT debet_account_rk AS account_rk, oper_date AS d, debet_amount AS dr, 0 AS cr FROM postings
+    UNION ALL SELECT credit_account_rk, oper_date, 0, credit_amount FROM postings) m
+  ON m.d > e.prev_end AND m.d <= e.month_end
+  GROUP BY 1, 2
+)"""
+
+# Month-end balances chained from the 2023 year end.
+CHAINED_MONTH_END_BALANCES_SQL = f"""
+WITH {DETAIL_CTES}, {_SIDES.strip()},
+start AS (SELECT account_rk, balance_out AS s FROM balances
+          WHERE on_date = TIMESTAMP '2023-12-31' AND balance_out IS NOT NULL),
+steps AS (
+  SELECT s.account_rk, e.month_end, s.s,
+         COALESCE(CASE WHEN sd.side = 'A' THEN COALESCE(m.debits, 0) - COALESCE(m.credits, 0)
+                       WHEN sd.side = 'P' THEN COALESCE(m.credits, 0) - COALESCE(m.debits, 0)
+                  END, 0) AS change
+  FROM start s CROSS JOIN ends e
+  LEFT JOIN sides sd ON sd.account_rk = s.account_rk AND sd.month_end = e.month_end
+  LEFT JOIN moves m ON m.account_rk = s.account_rk AND m.month_end = e.month_end
+)
+SELECT st.account_rk, st.month_end,
+       CAST(st.s + SUM(st.change) OVER (PARTITION BY st.account_rk ORDER BY st.month_end)
+            AS DECIMAL(38,4)) AS closing,
+       b.balance_out AS reported
+FROM steps st LEFT JOIN balances b ON b.account_rk = st.account_rk AND b.on_date = st.month_end
+"""
+
+# Month-end balances that disagree with the previous one rolled forward.
+BALANCE_RECONCILIATION_SQL = f"""
+WITH {DETAIL_CTES}, {_SIDES.strip()},
+pairs AS (
+  SELECT e.month_end, k.account_rk,
+         (SELECT balance_out FROM balances b WHERE b.account_rk = k.account_rk
+          AND b.on_date = e.prev_end) AS opening,
+         (SELECT balance_out FROM balances b WHERE b.account_rk = k.account_rk
+          AND b.on_date = e.month_end) AS reported
+  FROM ends e JOIN (SELECT DISTINCT account_rk, on_date FROM balances) k
+    ON k.on_date = e.month_end OR k.on_date = e.prev_end
+  GROUP BY e.month_end, e.prev_end, k.account_rk
+),
+r AS (
+  SELECT p.month_end, p.account_rk, sd.side, p.opening,
+         CAST(COALESCE(m.debits, 0) AS DECIMAL(38,4)) AS debits,
+         CAST(COALESCE(m.credits, 0) AS DECIMAL(38,4)) AS credits,
+         CAST(CASE WHEN sd.side = 'A' THEN p.opening + COALESCE(m.debits, 0) - COALESCE(m.credits, 0)
+                   WHEN sd.side = 'P' THEN p.opening - COALESCE(m.debits, 0) + COALESCE(m.credits, 0)
+              END AS DECIMAL(38,4)) AS expected,
+         p.reported
+  FROM pairs p
+  LEFT JOIN sides sd ON sd.account_rk = p.account_rk AND sd.month_end = p.month_end
+  LEFT JOIN moves m ON m.account_rk = p.account_rk AND m.month_end = p.month_end
+)
+SELECT * FROM r WHERE expected IS NULL OR reported IS NULL OR expected <> reported
+"""

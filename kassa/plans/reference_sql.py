@@ -208,7 +208,7 @@ TURNOVER_HALF_YEAR_SQL = (
     + _TURNOVER_SELECT)
 
 
-def _lines_body(report_dates: list[str]) -> str:
+def lines_body(report_dates: list[str]) -> str:
     """Form 101 account lines, row by row, for each report date."""
     dates = ", ".join(f"(DATE '{d}')" for d in report_dates)
     return f"""
@@ -301,21 +301,21 @@ _HALF_YEAR = ["2024-01-31", "2024-02-29", "2024-03-31", "2024-04-30", "2024-05-3
 # Per-account Form 101 lines for 2024-01-31.
 TRIAL_BALANCE_ACCOUNT_LINES_SQL = (
     f"WITH {DETAIL_CTES}, {turnover_body('2024-01-01', '2024-01-31')}, "
-    f"{_lines_body(_JANUARY)}\n"
+    f"{lines_body(_JANUARY)}\n"
     "SELECT account_rk, plan, num_sc, char_type, currency_code, b, n, d, c, open_default,\n"
     "       close_default, open_corrected, close_corrected FROM account_lines")
 
 # Form 101 for 2024-01-31, default counting.
 TRIAL_BALANCE_SQL = (
     f"WITH {DETAIL_CTES}, {turnover_body('2024-01-01', '2024-01-31')}, "
-    f"{_lines_body(_JANUARY)}" + _report_select("default"))
+    f"{lines_body(_JANUARY)}" + _report_select("default"))
 
 # Form 101 for 2024-01-31, corrected counting.
 TRIAL_BALANCE_CORRECTED_SQL = (
     f"WITH {DETAIL_CTES}, {turnover_body('2024-01-01', '2024-01-31')}, "
-    f"{_lines_body(_JANUARY)}" + _report_select("corrected"))
+    f"{lines_body(_JANUARY)}" + _report_select("corrected"))
 
 # Form 101 for each month end of the half-year, from the half-year mart.
 TRIAL_BALANCE_SERIES_SQL = (
     f"WITH {DETAIL_CTES}, {turnover_body('2024-01-01', '2024-06-30')}, "
-    f"{_lines_body(_HALF_YEAR)}" + _report_select("default"))
+    f"{lines_body(_HALF_YEAR)}" + _report_select("default"))
