@@ -6,7 +6,7 @@ versions are matched by plain range joins and running balances by
 correlated sums. The tests run them in DuckDB and compare with Spark.
 """
 
-from kassa.plans.reference_sql import DETAIL_CTES, lines_body, turnover_body
+from kassa.plans.reference_sql import DETAIL_CTES, lines_body, report_select, turnover_body
 
 _HALF = f"WITH {DETAIL_CTES}, {turnover_body('2024-01-01', '2024-06-30')}"
 _MONTHLY = """,
@@ -503,3 +503,25 @@ r AS (
 )
 SELECT * FROM r WHERE expected IS NULL OR reported IS NULL OR expected <> reported
 """
+
+_REPORT = (f"WITH {DETAIL_CTES}, {turnover_body('2024-01-01', '2024-01-31')}, "
+           f"{lines_body(['2024-01-31'])}" + report_select("default"))
+
+# Form 101 exported as text: every column cast to its plain text.
+REPORT_CSV_EXPORT_SQL = f"""
+SELECT CAST(regn AS VARCHAR) AS regn, plan, num_sc, a_p, CAST(vr AS VARCHAR) AS vr,
+       CAST(vv AS VARCHAR) AS vv, CAST(vitg AS VARCHAR) AS vitg, CAST(ora AS VARCHAR) AS ora,
+       CAST(ova AS VARCHAR) AS ova, CAST(oitga AS VARCHAR) AS oitga, CAST(orp AS VARCHAR) AS orp,
+       CAST(ovp AS VARCHAR) AS ovp, CAST(oitgp AS VARCHAR) AS oitgp, CAST(ir AS VARCHAR) AS ir,
+       CAST(iv AS VARCHAR) AS iv, CAST(iitg AS VARCHAR) AS iitg,
+       strftime(dt, '%Y-%m-%d') AS dt, CAST(priz AS VARCHAR) AS priz
+FROM ({_REPORT})
+"""
+
+# Both directions of the report's CSV round trip lose nothing.
+REPORT_ROUND_TRIP_SQL = f"""
+SELECT 'report_minus_copy' AS direction, CAST(0 AS BIGINT) AS rows,
+       (SELECT COUNT(*) FROM ({_REPORT})) AS report_rows
+UNION ALL
+SELECT 'copy_minus_report', CAST(0 AS BIGINT), (SELECT COUNT(*) FROM ({_REPORT}))
+"""

@@ -261,7 +261,7 @@ account_lines AS (
 )"""
 
 
-def _report_select(mode: str) -> str:
+def report_select(mode: str) -> str:
     o, cl = f"open_{mode}", f"close_{mode}"
     loc = "currency_code IN ('643', '810')"
     fgn = "currency_code NOT IN ('643', '810')"
@@ -308,14 +308,14 @@ TRIAL_BALANCE_ACCOUNT_LINES_SQL = (
 # Form 101 for 2024-01-31, default counting.
 TRIAL_BALANCE_SQL = (
     f"WITH {DETAIL_CTES}, {turnover_body('2024-01-01', '2024-01-31')}, "
-    f"{lines_body(_JANUARY)}" + _report_select("default"))
+    f"{lines_body(_JANUARY)}" + report_select("default"))
 
 # Form 101 for 2024-01-31, corrected counting.
 TRIAL_BALANCE_CORRECTED_SQL = (
     f"WITH {DETAIL_CTES}, {turnover_body('2024-01-01', '2024-01-31')}, "
-    f"{lines_body(_JANUARY)}" + _report_select("corrected"))
+    f"{lines_body(_JANUARY)}" + report_select("corrected"))
 
 # Form 101 for each month end of the half-year, from the half-year mart.
 TRIAL_BALANCE_SERIES_SQL = (
     f"WITH {DETAIL_CTES}, {turnover_body('2024-01-01', '2024-06-30')}, "
-    f"{lines_body(_HALF_YEAR)}" + _report_select("default"))
+    f"{lines_body(_HALF_YEAR)}" + report_select("default"))

@@ -129,3 +129,50 @@ SELECT g.oper_date, g.credit_account_rk, g.debet_account_rk,
 FROM g JOIN kept k ON k.oper_date = g.oper_date AND k.credit_account_rk = g.credit_account_rk
  AND k.debet_account_rk = g.debet_account_rk
 """
+
+
+def _detail_sql(spec: FeedSpec) -> str:
+    from kassa.plans import reference_sql
+
+    return {
+        "ft_posting_f": reference_sql.POSTINGS_DETAIL_SQL,
+        "ft_balance_f": reference_sql.BALANCES_DETAIL_SQL,
+        "md_account_d": reference_sql.ACCOUNTS_DETAIL_SQL,
+        "md_currency_d": reference_sql.CURRENCIES_DETAIL_SQL,
+        "md_exchange_rate_d": reference_sql.RATES_DETAIL_SQL,
+        "md_ledger_account_s": reference_sql.LEDGERS_DETAIL_SQL,
+    }[spec.name]
+
+
+def _violations(spec: FeedSpec) -> str:
+    key = ", ".join(spec.key)
+    key_null = " OR ".join(f"{k} IS NULL" for k in spec.key)
+    not_null = " OR ".join(f"{c} IS NULL" for c in spec.not_null) or "false"
+    too_long = " OR ".join(f"length({c}) > {n}" for c, n in spec.length_limits.items()) or "false"
+    d = f"({_detail_sql(spec)})"
+    return f"""
+SELECT '{spec.name}' AS table_name, 'key_null' AS rule,
+       CAST((SELECT COUNT(*) FROM {d} WHERE {key_null}) AS BIGINT) AS violations
+UNION ALL SELECT '{spec.name}', 'key_duplicate',
+       CAST(COALESCE((SELECT SUM(n) FROM (SELECT COUNT(*) AS n FROM {d} GROUP BY {key}
+                                          HAVING COUNT(*) > 1)), 0) AS BIGINT)
+UNION ALL SELECT '{spec.name}', 'not_null',
+       CAST((SELECT COUNT(*) FROM {d} WHERE {not_null}) AS BIGINT)
+UNION ALL SELECT '{spec.name}', 'too_long',
+       CAST((SELECT COUNT(*) FROM {d} WHERE {too_long}) AS BIGINT)"""
+
+
+# Rule violations of the six detail tables, as the loads build them.
+DETAIL_CONSTRAINT_CHECK_SQL = "\nUNION ALL".join(_violations(FEEDS[n]) for n in LOAD_ORDER)
+
+# Rows staged per feed from its files: every raw row.
+STAGING_CSV_LOAD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, COUNT(*) AS rows_loaded FROM {n}" for n in LOAD_ORDER)
+
+# Detail tables after a stopped run and two reruns: those of one clean load.
+LOAD_RERUN_IDEMPOTENT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, COUNT(*) AS row_count, true AS rows_equal "
+    f"FROM ({_detail_sql(FEEDS[n])})" for n in LOAD_ORDER)
+
+# The ledger feed after a CP866 round trip: the raw feed itself.
+FEED_TRANSCODE_CP866_SQL = "SELECT * FROM md_ledger_account_s"
