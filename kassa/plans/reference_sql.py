@@ -188,7 +188,7 @@ turnover AS (
 )"""
 
 
-_TURNOVER_SELECT = """
+TURNOVER_SELECT = """
 SELECT on_date, account_rk,
        credit_amount_rub,
        CAST(credit_amount_rub * 0.001 AS DECIMAL(38,15)) AS credit_amount_rub_ths,
@@ -200,12 +200,12 @@ FROM turnover
 # Daily account turnover in roubles for January 2024.
 ACCOUNT_TURNOVER_SQL = (
     f"WITH {DETAIL_CTES}, {turnover_body('2024-01-01', '2024-01-31')}"
-    + _TURNOVER_SELECT)
+    + TURNOVER_SELECT)
 
 # The same calculation over the whole half-year.
 TURNOVER_HALF_YEAR_SQL = (
     f"WITH {DETAIL_CTES}, {turnover_body('2024-01-01', '2024-06-30')}"
-    + _TURNOVER_SELECT)
+    + TURNOVER_SELECT)
 
 
 def lines_body(report_dates: list[str]) -> str:
