@@ -525,3 +525,81 @@ SELECT 'report_minus_copy' AS direction, CAST(0 AS BIGINT) AS rows,
 UNION ALL
 SELECT 'copy_minus_report', CAST(0 AS BIGINT), (SELECT COUNT(*) FROM ({_REPORT}))
 """
+
+# Monthly turnover rolled up the chart of accounts, level by level.
+LEDGER_HIERARCHY_ROLLUP_SQL = _HALF + _MONTHLY + """,
+j AS (
+  SELECT m.month, l.chapter, l.section_number, l.ledger1_account, l.ledger_account,
+         m.debet_rub, m.credit_rub
+  FROM monthly m
+  JOIN accounts a ON a.account_rk = m.account_rk
+   AND CAST(last_day(m.month) AS TIMESTAMP) BETWEEN a.data_actual_date AND a.data_actual_end_date
+  JOIN ledgers l ON CAST(l.ledger_account AS VARCHAR) = substr(CAST(a.account_number AS VARCHAR), 1, 5)
+   AND CAST(last_day(m.month) AS TIMESTAMP) BETWEEN l.start_date AND l.end_date
+)
+SELECT month, 'ledger' AS level, chapter, section_number, ledger1_account, ledger_account,
+       CAST(SUM(debet_rub) AS DECIMAL(38,12)), CAST(SUM(credit_rub) AS DECIMAL(38,12))
+FROM j GROUP BY month, chapter, section_number, ledger1_account, ledger_account
+UNION ALL
+SELECT month, 'ledger1', chapter, section_number, ledger1_account, NULL,
+       CAST(SUM(debet_rub) AS DECIMAL(38,12)), CAST(SUM(credit_rub) AS DECIMAL(38,12))
+FROM j GROUP BY month, chapter, section_number, ledger1_account
+UNION ALL
+SELECT month, 'section', chapter, section_number, NULL, NULL,
+       CAST(SUM(debet_rub) AS DECIMAL(38,12)), CAST(SUM(credit_rub) AS DECIMAL(38,12))
+FROM j GROUP BY month, chapter, section_number
+UNION ALL
+SELECT month, 'chapter', chapter, NULL, NULL, NULL,
+       CAST(SUM(debet_rub) AS DECIMAL(38,12)), CAST(SUM(credit_rub) AS DECIMAL(38,12))
+FROM j GROUP BY month, chapter
+UNION ALL
+SELECT month, 'total', NULL, NULL, NULL, NULL,
+       CAST(SUM(debet_rub) AS DECIMAL(38,12)), CAST(SUM(credit_rub) AS DECIMAL(38,12))
+FROM j GROUP BY month
+"""
+
+# Days a foreign currency has no valid rate, with the legs of its accounts that day.
+RATE_GAP_DAYS_SQL = f"""
+WITH {DETAIL_CTES},
+days AS (SELECT d AS on_date FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2024-07-01',
+                                        INTERVAL 1 DAY) t(d)),
+foreign_days AS (
+  SELECT DISTINCT d.on_date, c.currency_rk FROM days d JOIN currencies c
+    ON d.on_date BETWEEN c.data_actual_date AND c.data_actual_end_date
+  WHERE c.currency_code IS NULL OR c.currency_code NOT IN ('643', '810')
+),
+gaps AS (
+  SELECT * FROM foreign_days f WHERE NOT EXISTS (
+    SELECT 1 FROM rates r WHERE r.currency_rk = f.currency_rk
+    AND f.on_date BETWEEN r.data_actual_date AND r.data_actual_end_date)
+),
+legs AS (
+  SELECT oper_date AS on_date, credit_account_rk AS account_rk FROM postings
+  UNION ALL SELECT oper_date, debet_account_rk FROM postings
+)
+SELECT CAST(g.on_date AS DATE) AS on_date, g.currency_rk,
+       (SELECT COUNT(*) FROM legs l JOIN accounts a ON a.account_rk = l.account_rk
+          AND l.on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+        WHERE l.on_date = g.on_date AND a.currency_rk = g.currency_rk) AS legs_affected
+FROM gaps g
+"""
+
+_SERIES = (f"WITH {DETAIL_CTES}, {turnover_body('2024-01-01', '2024-06-30')}, "
+           + lines_body(["2024-01-31", "2024-02-29", "2024-03-31", "2024-04-30", "2024-05-31",
+                         "2024-06-30"])
+           + ", series AS (" + report_select("default") + ")")
+
+# Month-over-month change of each Form 101 line.
+TRIAL_BALANCE_CHANGES_SQL = _SERIES + """,
+report_lines AS (
+  SELECT dt, plan, num_sc, a_p, CAST(SUM(iitg) AS DECIMAL(33,4)) AS iitg,
+         CAST(SUM(vitg) AS DECIMAL(33,4)) AS vitg
+  FROM series GROUP BY 1, 2, 3, 4
+)
+SELECT c.dt, c.plan, c.num_sc, c.a_p, c.iitg, p.iitg AS prev_iitg, c.vitg, p.vitg AS prev_vitg,
+       CAST(c.iitg - p.iitg AS DECIMAL(33,4)) AS d_iitg
+FROM report_lines c LEFT JOIN report_lines p ON p.dt = CAST(last_day(c.dt - INTERVAL 1 MONTH) AS DATE)
+ AND p.plan IS NOT DISTINCT FROM c.plan AND p.num_sc IS NOT DISTINCT FROM c.num_sc
+ AND p.a_p IS NOT DISTINCT FROM c.a_p
+WHERE c.dt >= DATE '2024-02-29'
+"""
