@@ -11,7 +11,7 @@ row per raw key, type the kept row, then upsert it by key. The rules:
 * Only the kept row is typed. Text that does not type fails the load, as do
   two kept rows whose keys type to the same value (``'1'`` and ``'1.0'``).
 
-The choice runs as one hash aggregation keyed on the *typed* key, taking
+The choice runs as one aggregation keyed on the *typed* key, taking
 ``max`` of an ordering struct. That shuffles once, combines map-side (so a
 hot key never lands whole in one task) and detects typed-key collisions in
 the same pass: a typed key whose raw key texts differ fails the load. Typing
