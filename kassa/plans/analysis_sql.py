@@ -603,3 +603,46 @@ FROM report_lines c LEFT JOIN report_lines p ON p.dt = CAST(last_day(c.dt - INTE
  AND p.a_p IS NOT DISTINCT FROM c.a_p
 WHERE c.dt >= DATE '2024-02-29'
 """
+
+# Month-end balances in roubles rolled up the chart of accounts.
+LEDGER_BALANCE_ROLLUP_SQL = f"""
+WITH {DETAIL_CTES},
+ends AS (SELECT CAST(e AS TIMESTAMP) AS r FROM (VALUES (DATE '2023-12-31'), (DATE '2024-01-31'),
+  (DATE '2024-02-29'), (DATE '2024-03-31'), (DATE '2024-04-30'), (DATE '2024-05-31'),
+  (DATE '2024-06-30')) t(e)),
+j AS (
+  SELECT CAST(e.r AS DATE) AS month_end, l.chapter, l.section_number, l.ledger1_account,
+         l.ledger_account, b.account_rk,
+         CASE WHEN c.currency_code IN ('643', '810') THEN b.balance_out
+              ELSE b.balance_out * r.reduced_cource END AS rub
+  FROM ends e
+  JOIN balances b ON b.on_date = e.r
+  JOIN accounts a ON a.account_rk = b.account_rk
+   AND e.r BETWEEN a.data_actual_date AND a.data_actual_end_date
+  JOIN currencies c ON c.currency_rk = a.currency_rk
+   AND e.r BETWEEN c.data_actual_date AND c.data_actual_end_date
+  JOIN ledgers l ON CAST(l.ledger_account AS VARCHAR) = substr(CAST(a.account_number AS VARCHAR), 1, 5)
+   AND e.r BETWEEN l.start_date AND l.end_date
+  LEFT JOIN rates r ON r.currency_rk = a.currency_rk
+   AND e.r BETWEEN r.data_actual_date AND r.data_actual_end_date
+)
+SELECT month_end, 'ledger' AS level, chapter, section_number, ledger1_account, ledger_account,
+       CAST(SUM(rub) AS DECIMAL(38,12)) AS balance_rub, COUNT(DISTINCT account_rk) AS n_accounts
+FROM j GROUP BY month_end, chapter, section_number, ledger1_account, ledger_account
+UNION ALL
+SELECT month_end, 'ledger1', chapter, section_number, ledger1_account, NULL,
+       CAST(SUM(rub) AS DECIMAL(38,12)), COUNT(DISTINCT account_rk)
+FROM j GROUP BY month_end, chapter, section_number, ledger1_account
+UNION ALL
+SELECT month_end, 'section', chapter, section_number, NULL, NULL,
+       CAST(SUM(rub) AS DECIMAL(38,12)), COUNT(DISTINCT account_rk)
+FROM j GROUP BY month_end, chapter, section_number
+UNION ALL
+SELECT month_end, 'chapter', chapter, NULL, NULL, NULL,
+       CAST(SUM(rub) AS DECIMAL(38,12)), COUNT(DISTINCT account_rk)
+FROM j GROUP BY month_end, chapter
+UNION ALL
+SELECT month_end, 'total', NULL, NULL, NULL, NULL,
+       CAST(SUM(rub) AS DECIMAL(38,12)), COUNT(DISTINCT account_rk)
+FROM j GROUP BY month_end
+"""
