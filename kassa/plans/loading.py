@@ -26,11 +26,15 @@ def error_text(exc: BaseException, limit: int = 2000) -> str:
     return text[:limit]
 
 
-def open_warehouse(spark: SparkSession, label: str) -> Warehouse:
-    """A new, empty warehouse for one job run, with all layer tables created."""
+def open_warehouse(spark: SparkSession, label: str,
+                   only: tuple[tuple[str, str], ...] | None = None) -> Warehouse:
+    """A new, empty warehouse for one job run, with its layer tables created.
+
+    ``only`` limits the tables created (a one-feed load needs three).
+    """
     configure(spark)
     wh = Warehouse(spark, new_warehouse_root(spark, label), new_namespace(label))
-    wh.create_tables()
+    wh.create_tables(only)
     return wh
 
 
@@ -147,7 +151,7 @@ def raw_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def load_one_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Stage one whole raw feed into an empty warehouse and load its detail table."""
-    wh = open_warehouse(spark, name)
+    wh = open_warehouse(spark, name, (("source", name), ("ds", name), ("logs", "logs")))
     spec = FEEDS[name]
     stage_rows(wh, spec, read_raw(spark, source_dir, spec))
     entry = run_detail_load(wh, spec)

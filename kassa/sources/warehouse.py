@@ -92,12 +92,18 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
     # -- layer tables ----------------------------------------------------------
-    def create_tables(self) -> None:
-        """Create the four layers and their tables where absent."""
+    def create_tables(self, only: Iterable[tuple[str, str]] | None = None) -> None:
+        """Create the four layers and their tables where absent.
+
+        ``only`` limits creation to the given (layer, name) tables.
+        """
+        wanted = None if only is None else set(only)
         for layer in LAYERS:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
                            f"LOCATION '{self.root}/{layer}'")
         for (layer, name), schema in table_schemas().items():
+            if wanted is not None and (layer, name) not in wanted:
+                continue
             if not self.exists(layer, name):
                 self.spark.sql(
                     f"CREATE TABLE {self.qualified(layer, name)} ({_ddl(schema)}) "
