@@ -87,17 +87,18 @@ def choice_order(spec: FeedSpec) -> Column:
 
     Each text field is preceded by its NULL flag, so NULL compares highest.
     The remaining columns come last, so the struct also carries the kept
-    row's values.
+    row's values. The struct is written as one SQL expression: with wide
+    feeds, building it field by field costs the driver hundreds of calls.
     """
-    fields = [F.col("id").isNull().alias("id_null"), F.col("id").alias("id"),
-              F.col("batch_no").alias("batch_no")]
+    fields = ["'id_null', `id` IS NULL", "'id', `id`", "'batch_no', `batch_no`"]
     for name in spec.non_key:
-        fields += [F.col(name).isNull().alias(f"{name}__null"), F.col(name).alias(name)]
-    return F.struct(*fields)
+        fields += [f"'{name}__null', `{name}` IS NULL", f"'{name}', `{name}`"]
+    return F.expr(f"named_struct({', '.join(fields)})")
 
 
 def _raw_key(spec: FeedSpec) -> Column:
-    return F.struct(*[F.col(k).alias(k) for k in spec.key])
+    fields = [f"'{k}', `{k}`" for k in spec.key]
+    return F.expr(f"named_struct({', '.join(fields)})")
 
 
 def choose_latest(filtered: DataFrame, spec: FeedSpec, by: tuple[str, ...] = ()) -> DataFrame:
@@ -118,17 +119,18 @@ def choose_latest(filtered: DataFrame, spec: FeedSpec, by: tuple[str, ...] = ())
              F.min("__raw_key").alias("__key_lo"),
              F.max("__raw_key").alias("__key_hi"))
     )
-    collision = F.raise_error(F.concat(
-        F.lit(f"{spec.name}: two kept rows share the typed key "),
-        F.to_json(F.col("__key_lo")), F.lit(" and "), F.to_json(F.col("__key_hi"))))
     # The check rides on a non-key column, so that filters on key columns
     # (a posting period, a report date) still move below the aggregation.
+    # The projection is one list of SQL expressions: one driver call, however
+    # wide the feed.
     first, *rest = spec.non_key
-    return chosen.select(
-        *[F.col(b) for b in by], *[F.col(k) for k in spec.key],
-        F.when(F.col("__key_lo") != F.col("__key_hi"), collision)
-        .otherwise(F.col(f"__win.{first}")).alias(first),
-        *[F.col(f"__win.{n}").alias(n) for n in rest],
+    collision = (f"raise_error(concat('{spec.name}: two kept rows share the typed key ', "
+                 "to_json(`__key_lo`), ' and ', to_json(`__key_hi`)))")
+    return chosen.selectExpr(
+        *[f"`{c}`" for c in (*by, *spec.key)],
+        f"CASE WHEN `__key_lo` <> `__key_hi` THEN {collision} "
+        f"ELSE `__win`.`{first}` END AS `{first}`",
+        *[f"`__win`.`{n}` AS `{n}`" for n in rest],
     )
 
 
