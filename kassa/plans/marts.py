@@ -54,7 +54,7 @@ def trial_balance_account_lines(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def trial_balance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Form 101 for 2024-01-31, counting opening balances as the source reports do."""
+    """Form 101 for 2024-01-31, counting opening balances as the published reports do."""
     d = detail(spark, source_dir)
     return group_report(lines_for(d, turnover_for(d, JANUARY), [REPORT_DATE]), DEFAULT)
 
