@@ -50,11 +50,6 @@ def daily_rates(rates: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     )
 
 
-def rates_on(rates: DataFrame, days: Sequence[dt.date]) -> DataFrame:
-    """Each rate row valid on each of a few given days, tagged with the day."""
-    return versions_on(rates, days, "data_actual_date", "data_actual_end_date")
-
-
 def versions_on(dim: DataFrame, days: Sequence[dt.date], start: str, end: str,
                 day_col: str = "report_day") -> DataFrame:
     """Each version valid on each of a few given days, with the day as ``day_col``.

@@ -25,9 +25,6 @@ from pyspark.sql import functions as F
 from kassa.functions import fx_convert, thousands, valid_on
 from kassa.operators.temporal import daily_rates, ts_literal
 
-LEG_COLUMNS = ("on_date", "account_rk", "side", "amount")
-
-
 def posting_legs(postings: DataFrame, first: dt.date | None = None,
                  last: dt.date | None = None, keep_key: bool = False) -> DataFrame:
     """Split postings into legs: ``on_date, account_rk, side, amount``.

@@ -19,11 +19,6 @@ from kassa.tables import (
 )
 
 
-def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """A raw all-text feed stored as ``<source_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
-
-
 def read_raw(spark: SparkSession, source_dir: str, spec: FeedSpec) -> DataFrame:
     """A raw feed with its staging columns in table order.
 
