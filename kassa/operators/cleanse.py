@@ -78,8 +78,12 @@ def types_ok(spec: Spec, text: Column) -> Column:
 
 
 def require_not_null(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Drop rows lacking any required column (checked on the raw text)."""
-    return raw.dropna(how="any", subset=list(spec.required))
+    """Drop rows lacking any required column (checked on the raw text).
+
+    Written as plain ``IS NOT NULL`` tests, which reach the Parquet scan as
+    pushed filters (``dropna`` would not).
+    """
+    return raw.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in spec.required]))
 
 
 def choice_order(spec: FeedSpec) -> Column:

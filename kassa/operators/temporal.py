@@ -60,3 +60,18 @@ def versions_on(dim: DataFrame, days: Sequence[dt.date], start: str, end: str,
     day_array = F.array(*[ts_literal(d) for d in days])
     covered = F.filter(day_array, lambda d: d.between(F.col(start), F.col(end)))
     return dim.select("*", F.explode(covered).alias(day_col))
+
+
+def side_by_side(*rows: DataFrame) -> DataFrame:
+    """One row holding the columns of several one-row DataFrames.
+
+    The rows are stacked with the other parts' columns NULL and collapsed by
+    one aggregation, so no join (and no cross product) is planned.
+    """
+    stacked = rows[0]
+    for r in rows[1:]:
+        stacked = stacked.unionByName(r, allowMissingColumns=True)
+    cols = []
+    for r in rows:
+        cols += r.columns
+    return stacked.agg(*[F.max(c).alias(c) for c in cols])

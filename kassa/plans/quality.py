@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kassa.functions import account_prefix, fx_convert, is_local, valid_on
 from kassa.operators.overlaps import overlapping_pairs
 from kassa.operators.report import trial_balance as group_report
-from kassa.operators.temporal import daily_rates, ts_literal, versions_on
+from kassa.operators.temporal import daily_rates, side_by_side, ts_literal, versions_on
 from kassa.operators.turnover import daily_leg_sums, posting_legs, version_matched_sums
 from kassa.operators.versions import first_valid_intervals
 from kassa.plans.marts import HALF_YEAR, JANUARY, MONTH_ENDS, REPORT_DATE, detail, \
@@ -311,9 +311,7 @@ def report_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum(F.when(missing, F.col("credit_amount_rub"))).alias("miss_c"),
         F.countDistinct(F.when(missing, F.col("account_rk"))).alias("n_missing"))
     line_sums = lines.agg(F.sum("d").alias("rep_d"), F.sum("c").alias("rep_c"))
-    # Both sides are single rows; they join on a constant key.
-    key = F.lit(1).alias("__k")
-    j = mart_sums.select("*", key).join(line_sums.select("*", key), "__k")
+    j = side_by_side(mart_sums, line_sums)
     zero = F.lit(0).cast("decimal(38,12)")
 
     def side(name: str, s: str) -> F.Column:

@@ -21,6 +21,7 @@ from kassa.operators.cleanse import (
     require_not_null,
     types_ok,
 )
+from kassa.operators.temporal import side_by_side
 from kassa.sources.feeds import read_raw
 from kassa.tables import FEEDS, LOAD_ORDER, POSTINGS, FeedSpec
 
@@ -138,10 +139,8 @@ def quality_of(raw: DataFrame, spec: FeedSpec) -> DataFrame:
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("superseded"),
         F.count_if(~typed_ok).alias("unparseable_kept"),
         F.count_if(F.col("n") > 1).alias("key_groups_multi"))
-    name = F.lit(spec.name).alias("table_name")
-    out = (rows.select(name, "*").join(repeats.select(name, "*"), "table_name")
-               .join(kept.select(name, "*"), "table_name"))
-    return out.select("table_name", *[F.col(c).cast("bigint").alias(c) for c in (
+    out = side_by_side(rows, repeats, kept)
+    return out.select(F.lit(spec.name).alias("table_name"), *[F.col(c).cast("bigint").alias(c) for c in (
         "total_rows", "dropped_null", "exact_repeats", "superseded", "kept",
         "unparseable_kept", "key_groups_multi", "null_id")])
 
