@@ -29,17 +29,21 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The folder for intermediate files that the driver and all executors share.
 
-    Read from ``spark.checkpoint.dir``. Only when it is unset, as in a local
-    test session, a fresh local folder is taken and set.
+    Read from ``spark.checkpoint.dir``, or from the context's checkpoint folder.
+    Where neither is set, a local session gets a fresh local folder; a cluster
+    has none that all its machines see, so it must name one.
     """
-    current = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    current = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not current:
+        if not context.master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_DIR} to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="kassa-checkpoints-")
-        spark.conf.set(CHECKPOINT_DIR, current)
-    spark.sparkContext.setCheckpointDir(current)
-    return spark.sparkContext.getCheckpointDir() or current
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(current)
+    return current
 
 
 def new_warehouse_root(spark: SparkSession, label: str = "run") -> str:
