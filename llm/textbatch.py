@@ -31,7 +31,7 @@ _ORDER_FACTORS = _RNG.integers(1, 2**63, 16, dtype=np.uint64) * np.uint64(2) + n
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, at least ``size`` of each."""
     if len(_powers["up"]) < size:
         size = max(size, CHUNK_BYTES)
@@ -102,7 +102,7 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     starts, bounds = word_starts(data, ends)
     if len(starts) == 0:
         return np.zeros(0, np.uint64), bounds
-    up, down = _power_tables(len(data))
+    up, down = power_tables(len(data))
     values = _BYTE_VALUE[data]
     values *= up[:len(data)]
     return mix(np.add.reduceat(values, starts) * down[starts]), bounds
