@@ -108,6 +108,27 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     return mix(np.add.reduceat(values, starts) * down[starts]), bounds
 
 
+def word_spellings(data: np.ndarray, ends: np.ndarray, first: int, last: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashes of every word, of its first and of its last bytes, and the texts' word offsets.
+
+    Words shorter than ``first`` or ``last`` bytes count as a whole.
+    """
+    starts, bounds = word_starts(data, ends)
+    if len(starts) == 0:
+        return [np.zeros(0, np.uint64)] * 3, bounds
+    up, down = power_tables(len(data) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUE[data] * up[:len(data)])))
+    space = np.append(np.flatnonzero(_IS_SPACE[data]), len(data))
+    stops = space[np.searchsorted(space, starts)]
+    stops = np.minimum(stops, ends[np.searchsorted(ends, starts, side="right")])
+
+    def part(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return mix((sums[b] - sums[a]) * down[a])
+
+    return [part(starts, stops), part(starts, np.minimum(starts + first, stops)),
+            part(np.maximum(stops - last, starts), stops)], bounds
+
+
 def shingles(words: np.ndarray, bounds: np.ndarray, size: int,
              short: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``size`` words within a text, and the texts' n+1 offsets.
