@@ -23,3 +23,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_folder(df, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(df: DataFrame) -> None:
+    """Delete the files of a table that ``stored`` wrote in this run and nothing needs any more."""
+    jvm = df.sparkSession._jvm
+    folders = {name.rsplit("/", 1)[0] for name in df.inputFiles()}
+    for name in folders:
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        path.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
