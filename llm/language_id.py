@@ -9,7 +9,7 @@ the language's list, or ``PROFILE`` places if it isn't listed there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -112,7 +112,7 @@ def _nearest(langs: list[str], grams: np.ndarray, places: np.ndarray):
     """Score texts against a table of places: a row for each known n-gram, a column for each language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, ends in chunks(batch):
+            for rows, data, ends in chunks(batch, " text"):
                 n = rows.num_rows
                 hashes, owner = _grams(data, ends)
                 text, gram, count = _counted(owner, hashes)
@@ -141,9 +141,9 @@ def _nearest(langs: list[str], grams: np.ndarray, places: np.ndarray):
     return run
 
 
-def identify_language(docs: DataFrame, profiles: DataFrame, id_column: str = "doc_id",
+def identify_language(docs: DataFrame, profiles: DataFrame, keep: Sequence[str] = ("doc_id",),
                       text_column: str = "text") -> DataFrame:
-    """The nearest language of every text: its id, ``lang_pred`` and ``score``.
+    """The nearest language of every text: the columns to ``keep``, ``lang_pred`` and ``score``.
 
     ``score`` is 1 for a profile equal to the language's and 0 for one without a
     common n-gram; equally near languages go to the first by name. A NULL text,
@@ -155,9 +155,9 @@ def identify_language(docs: DataFrame, profiles: DataFrame, id_column: str = "do
     grams = np.sort(rows["gram"].unique()).astype(np.int64)
     places = np.full((len(grams), len(langs)), PROFILE)
     places[np.searchsorted(grams, rows["gram"]), np.searchsorted(np.array(langs, object), rows["lang"])] = rows["place"]
-    kept = docs.select(F.col(text_column).alias("text"), F.col(id_column))
-    kind = docs.schema[id_column].dataType.simpleString()
-    return kept.mapInArrow(_nearest(langs, grams, places), f"`{id_column}` {kind}, lang_pred string, score double")
+    kept = ", ".join(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in keep)
+    return docs.select(F.col(text_column).alias(" text"), *[F.col(f"`{name}`") for name in keep]).mapInArrow(
+        _nearest(langs, grams, places), f"{kept}, lang_pred string, score double")
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ that of the next 64 bytes, then of the next 128, and sorts again.
 
 Sorting every byte position would take many times the corpus in disk, so one
 position stands for a run of neighbouring ones. A position is an *anchor* if the
-hash of the bytes there is the least of some 128 in a row. Every passage holds
-an anchor between its 127th and 254th byte that depends on the passage alone,
+hash of the bytes there is the least of some 128 in a row (for passages of 400
+bytes). Every passage holds an anchor between its 127th and 254th byte that depends on the passage alone,
 so equal passages meet at equal anchors, and an anchor answers for the passages
 whose first such anchor it is. If all of their bytes together occur elsewhere,
 all are repeated; where only a part does, at the ends of a repeated region, the
@@ -28,16 +28,21 @@ from llm.store import stored
 from llm.textbatch import chunks, mix, power_tables, text_bytes
 
 PASSAGE = 400
-# Hashes in a row of which the least marks an anchor (a power of two), and the bytes hashed.
-SPREAD = 128
+# Bytes hashed at each position to choose anchors.
 GRAM = 8
-# Prefix lengths at which positions are ranked; the last must lie in all passages of an anchor.
-PREFIXES = (64, 128, 256)
 
 _BYTE = np.random.default_rng(13).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOW = np.uint64(0xFFFFFFFF)
 
 
+def anchor_spread(length: int) -> int:
+    """Hashes in a row of which the least marks an anchor: a power of two, at most a third of the passage."""
+    spread = 1 << ((length - GRAM + 2) // 3).bit_length() - 1
+    if length < 32:
+        raise ValueError("passages need 32 bytes at least")
+    return spread
+
+
 class _Hashes:
     """Hashes of any substrings of some bytes."""
 
@@ -50,41 +55,46 @@ class _Hashes:
         return mix((self.sums[last] - self.sums[first]) * self.down[first] + (last - first).astype(np.uint64))
 
 
-def _anchors(hashes: _Hashes, size: int) -> np.ndarray:
-    """Positions whose hash is the least of ``SPREAD`` in a row, the later one of equals."""
+def _anchors(hashes: _Hashes, size: int, spread: int) -> np.ndarray:
+    """Positions whose hash is the least of ``spread`` in a row, the later one of equals."""
     count = size - GRAM + 1
-    if count < SPREAD:
+    if count < spread:
         return np.zeros(0, np.int64)
     least = mix((hashes.sums[GRAM:] - hashes.sums[:count]) * hashes.down[:count])
     least = (least & ~_LOW) | (_LOW - np.arange(count, dtype=np.uint64))
     step = 1
-    while step < SPREAD:
+    while step < spread:
         least = np.minimum(least[:-step], least[step:])
         step *= 2
     places = (_LOW - (least & _LOW)).astype(np.int64)
     return places[np.concatenate(([True], places[1:] != places[:-1]))]
 
 
-def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _positions(length: int):
     """Anchors with the run of passages each answers for and the ranks to sort them by."""
-    for batch in batches:
-        for rows, data, ends in chunks(batch):
-            hashes = _Hashes(data)
-            at = _anchors(hashes, len(data))
-            text = np.searchsorted(ends, at, side="right") - 1
-            before = np.concatenate(([-SPREAD], at[:-1]))
-            first = np.maximum(before - SPREAD + 2, ends[text])
-            last = np.minimum(at - SPREAD + 1, ends[text + 1] - PASSAGE)
-            used = first <= last
-            at, text, first, last = at[used], text[used], first[used], last[used]
-            start = at - SPREAD + 1
-            ranks = [hashes.of(start + a, start + b) for a, b in zip((0, *PREFIXES), PREFIXES)]
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0).take(pa.array(text)), pa.array((first - ends[text]).astype(np.int32)),
-                 pa.array((last - first + 1).astype(np.int16)), pa.array(ranks[0].view(np.int64)),
-                 *[pa.array((rank & _LOW).astype(np.uint32).view(np.int32)) for rank in ranks[1:]],
-                 pa.array(hashes.of(first, last + PASSAGE).view(np.int64))],
-                ["id", "start", "many", "rank", "next1", "next2", "all_bytes"])
+    spread = anchor_spread(length)
+    prefixes = (spread // 2, spread, 2 * spread)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, ends in chunks(batch):
+                hashes = _Hashes(data)
+                at = _anchors(hashes, len(data), spread)
+                text = np.searchsorted(ends, at, side="right") - 1
+                before = np.concatenate(([-spread], at[:-1]))
+                first = np.maximum(before - spread + 2, ends[text])
+                last = np.minimum(at - spread + 1, ends[text + 1] - length)
+                used = first <= last
+                at, text, first, last = at[used], text[used], first[used], last[used]
+                start = at - spread + 1
+                ranks = [hashes.of(start + a, start + b) for a, b in zip((0, *prefixes), prefixes)]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0).take(pa.array(text)), pa.array((first - ends[text]).astype(np.int32)),
+                     pa.array((last - first + 1).astype(np.int16)), pa.array(ranks[0].view(np.int64)),
+                     *[pa.array((rank & _LOW).astype(np.uint32).view(np.int32)) for rank in ranks[1:]],
+                     pa.array(hashes.of(first, last + length).view(np.int64))],
+                    ["id", "start", "many", "rank", "next1", "next2", "all_bytes"])
+    return run
 
 
 def _marked(key: str, ends: bool):
@@ -124,47 +134,52 @@ def _with_neighbours(rows: DataFrame, key: str, ends: bool) -> DataFrame:
     return rows.mapInArrow(_marked(key, ends), f"{schema}, repeated boolean, leads boolean")
 
 
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _passages(length: int):
     """The hash of every passage in the given runs of starts."""
-    for batch in batches:
-        for rows, data, ends in chunks(batch):
-            runs = rows.column(2).combine_chunks() if isinstance(rows.column(2), pa.ChunkedArray) else rows.column(2)
-            text = np.repeat(np.arange(rows.num_rows), runs.value_lengths().to_numpy())
-            first, many = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in runs.flatten().flatten())
-            text = np.repeat(text, many)
-            start = np.repeat(first, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-            inside = start + PASSAGE <= np.diff(ends)[text]
-            text, start = text[inside], start[inside]
-            at = ends[text] + start
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0).take(pa.array(text)), pa.array(start.astype(np.int32)),
-                 pa.array(_Hashes(data).of(at, at + PASSAGE).view(np.int64))], ["id", "start", "hash"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, ends in chunks(batch):
+                runs = rows.column(2).combine_chunks() if isinstance(rows.column(2), pa.ChunkedArray) else rows.column(2)
+                text = np.repeat(np.arange(rows.num_rows), runs.value_lengths().to_numpy())
+                first, many = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in runs.flatten().flatten())
+                text = np.repeat(text, many)
+                start = np.repeat(first, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+                inside = start + length <= np.diff(ends)[text]
+                text, start = text[inside], start[inside]
+                at = ends[text] + start
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0).take(pa.array(text)), pa.array(start.astype(np.int32)),
+                     pa.array(_Hashes(data).of(at, at + length).view(np.int64))], ["id", "start", "hash"])
+    return run
 
 
-def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _removed(length: int):
     """Texts without the bytes of repeated passages, and the spans taken out."""
-    for batch in batches:
-        texts, spans = [], []
-        data, ends = text_bytes(batch.column(1))
-        for i, runs in enumerate(batch.column(2)):
-            text = data[ends[i]:ends[i + 1]]
-            covered = np.zeros(len(text) + 1, np.int32)
-            for run in runs.values or ():
-                first, many = run["start"].as_py(), run["many"].as_py()
-                covered[min(first, len(text))] += 1
-                covered[min(first + many - 1 + PASSAGE, len(text))] -= 1
-            gone = np.cumsum(covered[:-1]) > 0
-            edges = np.flatnonzero(np.diff(np.concatenate(([0], gone, [0])))).reshape(-1, 2)
-            texts.append(text[~gone].tobytes())
-            spans.append([{"first": int(a), "last": int(b)} for a, b in edges])
-        kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(np.diff(ends)), pa.array(spans, kind), pa.array(texts, pa.binary())],
-            ["id", "n_bytes", "spans", "kept_bytes"])
-
-
-def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Texts without every byte of a passage of ``PASSAGE`` bytes that also starts elsewhere.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, spans = [], []
+            data, ends = text_bytes(batch.column(1))
+            for i, runs in enumerate(batch.column(2)):
+                text = data[ends[i]:ends[i + 1]]
+                covered = np.zeros(len(text) + 1, np.int32)
+                for run in runs.values or ():
+                    first, many = run["start"].as_py(), run["many"].as_py()
+                    covered[min(first, len(text))] += 1
+                    covered[min(first + many - 1 + length, len(text))] -= 1
+                gone = np.cumsum(covered[:-1]) > 0
+                edges = np.flatnonzero(np.diff(np.concatenate(([0], gone, [0])))).reshape(-1, 2)
+                texts.append(text[~gone].tobytes())
+                spans.append([{"first": int(a), "last": int(b)} for a, b in edges])
+            kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(np.diff(ends)), pa.array(spans, kind), pa.array(texts, pa.binary())],
+                ["id", "n_bytes", "spans", "kept_bytes"])
+    return run
+
+
+def without_repeated_passages(docs: DataFrame, length: int = PASSAGE, id_column: str = "doc_id",
+                              text_column: str = "text") -> DataFrame:
+    """Texts without every byte of a passage of ``length`` bytes that also starts elsewhere.
 
     Elsewhere is any other place in any text, the same one included; no copy is
     spared. Returns each row's id, ``n_bytes``, ``spans`` (``first`` byte taken
@@ -176,7 +191,7 @@ def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_c
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     ranked = stored(texts.mapInArrow(
-        _positions, f"id {kind}, start int, many short, rank long, next1 int, next2 int, all_bytes long"), "positions")
+        _positions(length), f"id {kind}, start int, many short, rank long, next1 int, next2 int, all_bytes long"), "positions")
     for following in ("next1", "next2", None):
         ranked = stored(_with_neighbours(ranked.orderBy("rank", "id", "start"), "rank", ends=True)
                         .where("repeated").drop("repeated", "leads"), "positions")
@@ -191,14 +206,14 @@ def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_c
     others = whole.where("repeated AND leads").join(unsure.select("rank").distinct(), "rank", "left_semi")
     compared = unsure.select("id", "start", "many").unionAll(others.select("id", "start", "many"))
     singles = keyed.join(compared.groupBy("id").agg(runs), "id").select("id", "text", "runs").mapInArrow(
-        _passages, f"id {kind}, start int, hash long")
+        _passages(length), f"id {kind}, start int, hash long")
     repeated = _with_neighbours(singles.repartition("hash").sortWithinPartitions("hash"), "hash", ends=False)
     found = whole.where("repeated").select("id", "start", "many").unionAll(
         repeated.where("repeated").select("id", "start", F.lit(1).cast("short").alias("many")))
     joined = keyed.join(found.groupBy("id").agg(runs), "id", "left").select("id", "text", "runs")
     unnamed = texts.where("id IS NULL").select("id", "text", F.lit(None).cast(joined.schema["runs"].dataType).alias("runs"))
     return joined.unionAll(unnamed).mapInArrow(
-        _removed, f"id {kind}, n_bytes long, spans array<struct<first: int, last: int>>, kept_bytes binary",
+        _removed(length), f"id {kind}, n_bytes long, spans array<struct<first: int, last: int>>, kept_bytes binary",
     ).withColumnRenamed("id", id_column)
 
 
