@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from llm.store import stored
+from llm.store import discard, stored
 
 
 def _links(low: str, high: str):
@@ -38,6 +38,7 @@ def components(links: DataFrame) -> DataFrame:
         tied = larger.join(lowest, "high").select(
             F.explode(F.array(F.struct(F.col("root").alias("low"), F.col("low").alias("high")),
                               F.struct(F.col("root").alias("low"), F.col("high")))).alias("edge"))
-        edges = stored(tied.select("edge.*").where("low < high").distinct(), "links")
+        used, edges = edges, stored(tied.select("edge.*").where("low < high").distinct(), "links")
+        discard(used)
     return edges.select(F.col("high").alias("id"), F.col("low").alias("component_id")).unionAll(
         edges.select("low", "low").distinct())

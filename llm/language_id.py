@@ -23,7 +23,8 @@ from llm.textbatch import chunks, mix
 PROFILE = 300
 UNDETERMINED = "und"
 _GRAM_BITS = 40
-_MERGE_ROWS = 1 << 21
+_MERGE_ROWS = 1 << 19
+_CHUNK_BYTES = 1 << 18
 
 
 @cache
@@ -82,7 +83,7 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         return [pd.concat(parts).groupby(["lang", "gram"], as_index=False, sort=False)["n"].sum()] if parts else []
 
     for batch in batches:
-        for rows, data, ends in chunks(batch):
+        for rows, data, ends in chunks(batch, max_bytes=_CHUNK_BYTES):
             langs = np.array([names.setdefault(x, len(names)) for x in rows.column(0).to_pylist()])
             grams, owner = _grams(data, ends)
             lang, gram, n = _counted(langs[owner], grams)
@@ -112,7 +113,7 @@ def _nearest(langs: list[str], grams: np.ndarray, places: np.ndarray):
     """Score texts against a table of places: a row for each known n-gram, a column for each language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, ends in chunks(batch, " text"):
+            for rows, data, ends in chunks(batch, " text", _CHUNK_BYTES):
                 n = rows.num_rows
                 hashes, owner = _grams(data, ends)
                 text, gram, count = _counted(owner, hashes)

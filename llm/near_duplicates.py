@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from llm.components import components
-from llm.store import stored
+from llm.store import discard, stored
 from llm.textbatch import chunks, distinct_per_text, mix, shingles, text_bytes, word_hashes
 
 COORDINATES = 64
@@ -142,6 +142,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     agreeing = stored(
         pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
         .select("a", "b", "sketch_a", "sketch_b").mapInArrow(_agreeing(matches), "a long, b long"), "pairs")
+    discard(shared)
     links = agreeing.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select(
         "a", "b", "text_a", "text_b").mapInArrow(_similar(shingle_words, percent), "a long, b long")
 

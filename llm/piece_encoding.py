@@ -33,7 +33,7 @@ NEVER = float("-inf")
 # Characters up to which a plain scan for the best neighbours beats a queue.
 SHORT = 64
 # Distinct units and piece pairs that a worker remembers at a time.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
 class PieceModel:

@@ -7,9 +7,9 @@ that of the next 64 bytes, then of the next 128, and sorts again.
 
 Sorting every byte position would take many times the corpus in disk, so one
 position stands for a run of neighbouring ones. A position is an *anchor* if the
-hash of the bytes there is the least of some 128 in a row (for passages of 400
-bytes). Every passage holds an anchor between its 127th and 254th byte that depends on the passage alone,
-so equal passages meet at equal anchors, and an anchor answers for the passages
+hash of the bytes there is the least of 131 in a row (for passages of 400
+bytes). Every passage holds an anchor between its 130th and 260th byte that
+depends on the passage alone, so equal passages meet at equal anchors, and an anchor answers for the passages
 whose first such anchor it is. If all of their bytes together occur elsewhere,
 all are repeated; where only a part does, at the ends of a repeated region, the
 passages are compared one by one.
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.store import stored
+from llm.store import discard, stored
 from llm.textbatch import chunks, mix, power_tables, text_bytes
 
 PASSAGE = 400
@@ -36,11 +36,10 @@ _LOW = np.uint64(0xFFFFFFFF)
 
 
 def anchor_spread(length: int) -> int:
-    """Hashes in a row of which the least marks an anchor: a power of two, at most a third of the passage."""
-    spread = 1 << ((length - GRAM + 2) // 3).bit_length() - 1
+    """Hashes in a row of which the least marks an anchor: a third of the passage."""
     if length < 32:
         raise ValueError("passages need 32 bytes at least")
-    return spread
+    return (length - GRAM + 2) // 3
 
 
 class _Hashes:
@@ -64,8 +63,9 @@ def _anchors(hashes: _Hashes, size: int, spread: int) -> np.ndarray:
     least = (least & ~_LOW) | (_LOW - np.arange(count, dtype=np.uint64))
     step = 1
     while step < spread:
-        least = np.minimum(least[:-step], least[step:])
-        step *= 2
+        ahead = min(step, spread - step)
+        least = np.minimum(least[:-ahead], least[ahead:])
+        step += ahead
     places = (_LOW - (least & _LOW)).astype(np.int64)
     return places[np.concatenate(([True], places[1:] != places[:-1]))]
 
@@ -91,8 +91,8 @@ def _positions(length: int):
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0).take(pa.array(text)), pa.array((first - ends[text]).astype(np.int32)),
                      pa.array((last - first + 1).astype(np.int16)), pa.array(ranks[0].view(np.int64)),
-                     *[pa.array((rank & _LOW).astype(np.uint32).view(np.int32)) for rank in ranks[1:]],
-                     pa.array(hashes.of(first, last + length).view(np.int64))],
+                     *[pa.array(rank.astype(np.uint16).view(np.int16)) for rank in ranks[1:]],
+                     pa.array(hashes.of(first, last + length).astype(np.uint32).view(np.int32))],
                     ["id", "start", "many", "rank", "next1", "next2", "all_bytes"])
     return run
 
@@ -191,13 +191,16 @@ def without_repeated_passages(docs: DataFrame, length: int = PASSAGE, id_column:
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     ranked = stored(texts.mapInArrow(
-        _positions(length), f"id {kind}, start int, many short, rank long, next1 int, next2 int, all_bytes long"), "positions")
-    for following in ("next1", "next2", None):
-        ranked = stored(_with_neighbours(ranked.orderBy("rank", "id", "start"), "rank", ends=True)
-                        .where("repeated").drop("repeated", "leads"), "positions")
-        if following:
-            ranked = ranked.withColumn("rank", F.xxhash64("rank", following)).drop(following)
-    whole = stored(_with_neighbours(ranked.orderBy("all_bytes", "id", "start"), "all_bytes", ends=False), "runs")
+        _positions(length), f"id {kind}, start int, many short, rank long, next1 short, next2 short, all_bytes int"), "positions")
+    for following in ("next1", "next2", "all_bytes"):
+        before, ranked = ranked, stored(_with_neighbours(ranked.orderBy("rank", "id", "start"), "rank", ends=True)
+                                        .where("repeated").drop("repeated", "leads"), "positions")
+        discard(before)
+        ranked = ranked.withColumn("longer", F.xxhash64("rank", following)).drop(following)
+        if following != "all_bytes":
+            ranked = ranked.drop("rank").withColumnRenamed("longer", "rank")
+    whole = stored(_with_neighbours(ranked.orderBy("longer", "id", "start"), "longer", ends=False).drop("longer"), "runs")
+    discard(ranked)
 
     keyed = texts.where("id IS NOT NULL")
     runs = F.collect_list(F.struct("start", "many")).alias("runs")
