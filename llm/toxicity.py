@@ -25,7 +25,9 @@ HIDDEN, EMBEDDING = 8, 8
 # Rows of the word, first-characters and last-characters tables.
 BUCKETS = (1 << 15, 1 << 14, 1 << 14)
 FIRST, LAST = 4, 3
-EPOCHS = 4
+# Passes over the sample, more if it takes them to make so many updates.
+EPOCHS, UPDATES = 2, 400
+BATCH_WORDS = 2_000
 
 
 def word_features(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -145,17 +147,18 @@ class WindowNetwork:
         return out
 
 
-def train_network(texts: pa.Array, toxic: np.ndarray, epochs: int = EPOCHS, seed: int = 29) -> WindowNetwork:
+def train_network(texts: pa.Array, toxic: np.ndarray, seed: int = 29) -> WindowNetwork:
     """Learn from labelled texts by Adam on the log loss of each text's score."""
     network, random = WindowNetwork(), np.random.default_rng(seed)
     features, bounds = word_features(*text_bytes(texts))
     means = {name: np.zeros_like(x) for name, x in network.p.items()}
     squares = {name: np.zeros_like(x) for name, x in network.p.items()}
-    step = 0
-    for _ in range(epochs):
+    step = epoch = 0
+    while len(toxic) and (epoch < EPOCHS or step < UPDATES):
+        epoch += 1
         order = random.permutation(len(toxic))
         sizes = np.cumsum(np.diff(bounds)[order] + WINDOW)
-        for rows in np.split(order, np.flatnonzero(np.diff(sizes // 20_000)) + 1):
+        for rows in np.split(order, np.flatnonzero(np.diff(sizes // BATCH_WORDS)) + 1):
             if not len(rows):
                 continue
             own = np.concatenate([features[bounds[i]:bounds[i + 1]] for i in rows])
