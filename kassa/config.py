@@ -38,7 +38,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     current = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not current:
-        if not context.master.startswith("local["):
+        if context.master != "local" and not context.master.startswith("local["):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="kassa-checkpoints-")
     if not context.getCheckpointDir():

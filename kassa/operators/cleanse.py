@@ -123,18 +123,15 @@ def choose_latest(filtered: DataFrame, spec: FeedSpec, by: tuple[str, ...] = ())
              F.min("__raw_key").alias("__key_lo"),
              F.max("__raw_key").alias("__key_hi"))
     )
-    # The check rides on a non-key column, so that filters on key columns
-    # (a posting period, a report date) still move below the aggregation.
-    # The projection is one list of SQL expressions: one driver call, however
-    # wide the feed.
-    first, *rest = spec.non_key
+    # The check is a filter, so it runs whichever columns are read later, while
+    # filters on key columns (a posting period, a report date) still move below
+    # the aggregation. The projection is one list of SQL expressions: one driver
+    # call, however wide the feed.
     collision = (f"raise_error(concat('{spec.name}: two kept rows share the typed key ', "
                  "to_json(`__key_lo`), ' and ', to_json(`__key_hi`)))")
-    return chosen.selectExpr(
+    return chosen.where(f"CASE WHEN `__key_lo` <> `__key_hi` THEN {collision} ELSE true END").selectExpr(
         *[f"`{c}`" for c in (*by, *spec.key)],
-        f"CASE WHEN `__key_lo` <> `__key_hi` THEN {collision} "
-        f"ELSE `__win`.`{first}` END AS `{first}`",
-        *[f"`__win`.`{n}` AS `{n}`" for n in rest],
+        *[f"`__win`.`{n}` AS `{n}`" for n in spec.non_key],
     )
 
 

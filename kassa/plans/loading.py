@@ -20,10 +20,16 @@ from kassa.sources.warehouse import LogEntry, Warehouse, count_while_writing, no
 from kassa.tables import FEEDS, LOAD_ORDER, FeedSpec
 
 
-def error_text(exc: BaseException, limit: int = 2000) -> str:
-    """First lines of an error, for the audit row."""
-    text = str(exc).strip() or type(exc).__name__
-    return text[:limit]
+def error_text(exc: BaseException) -> str:
+    """The whole text of an error, for the audit row."""
+    return str(exc).strip() or type(exc).__name__
+
+
+def require_finished(entries: list[LogEntry]) -> None:
+    """Raise if a step failed, naming every failed step and its error."""
+    failed = [f"{e.table_name}: {e.error_message}" for e in entries if e.error_message is not None]
+    if failed:
+        raise RuntimeError("steps failed: " + "; ".join(failed))
 
 
 def open_warehouse(spark: SparkSession, label: str,

@@ -96,8 +96,8 @@ def fx_revaluation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-end revaluation of foreign-currency balances, posted to income or expense.
 
     For each month end E of the half-year and each account whose currency is
-    foreign on E, the balance in own units on E is revalued from the rate of
-    the previous month end P to the rate of E: ``units * (rate_E - rate_P)``.
+    foreign on E, the balance held in own units on the previous month end P is
+    revalued from the rate of P to the rate of E: ``units * (rate_E - rate_P)``.
     A rise is a gain on an asset and a loss on a liability, so
     ``gain = difference`` for side 'A' and ``-difference`` for 'P'; gains go
     to income, losses to expense. Rates are the first valid on each day
@@ -117,13 +117,10 @@ def fx_revaluation(spark: SparkSession, source_dir: str) -> DataFrame:
     rate = first_valid_intervals(d.rates, key="currency_rk").select(
         F.col("currency_rk").alias("r_cur"), F.col("reduced_cource").alias("rate"),
         F.col("eff_start").alias("r_s"), F.col("eff_end").alias("r_e"))
-    prev_of = None
-    for e, p in prev.items():
-        cond = F.col("on_date") == e_lit[e]
-        prev_of = F.when(cond, e_lit[p]) if prev_of is None else prev_of.when(cond, e_lit[p])
-    bal = (d.balances.where(F.col("on_date").isin(*[e_lit[e] for e in MONTH_ENDS])
+    end_of = F.coalesce(*[F.when(F.col("on_date") == e_lit[p], e_lit[e]) for e, p in prev.items()])
+    bal = (d.balances.where(F.col("on_date").isin(*[e_lit[p] for p in prev.values()])
                             & F.col("balance_out").isNotNull())
-           .select("on_date", "account_rk", "balance_out", prev_of.alias("prev_date")))
+           .select(end_of.alias("on_date"), "account_rk", "balance_out", F.col("on_date").alias("prev_date")))
     j = bal.join(acc, (bal["account_rk"] == acc["a_acc"])
                  & bal["on_date"].between(acc["a_s"], acc["a_e"]))
     j = j.join(cur, (j["currency_rk"] == cur["c_cur"])

@@ -207,6 +207,13 @@ TURNOVER_HALF_YEAR_SQL = (
     f"WITH {DETAIL_CTES}, {turnover_body('2024-01-01', '2024-06-30')}"
     + TURNOVER_SELECT)
 
+# The same calculation from 2024-02-10 to 2024-04-05.
+TURNOVER_FOR_PERIOD_SQL = (
+    f"WITH {DETAIL_CTES}, {turnover_body('2024-02-10', '2024-04-05')} "
+    "SELECT on_date, account_rk, CAST(credit_amount_rub * 0.001 AS DECIMAL(38,15)) AS credit_amount_rub_ths,\n"
+    "       credit_amount_rub, CAST(debet_amount_rub * 0.001 AS DECIMAL(38,15)) AS debet_amount_rub_ths,\n"
+    "       debet_amount_rub FROM turnover ORDER BY on_date, account_rk")
+
 
 def lines_body(report_dates: list[str]) -> str:
     """Form 101 account lines, row by row, for each report date."""
@@ -319,3 +326,8 @@ TRIAL_BALANCE_CORRECTED_SQL = (
 TRIAL_BALANCE_SERIES_SQL = (
     f"WITH {DETAIL_CTES}, {turnover_body('2024-01-01', '2024-06-30')}, "
     f"{lines_body(_HALF_YEAR)}" + report_select("default"))
+
+# Form 101 for a date inside a month, from the half-year mart.
+TRIAL_BALANCE_MID_MONTH_SQL = (
+    f"WITH {DETAIL_CTES}, {turnover_body('2024-01-01', '2024-06-30')}, "
+    f"{lines_body(['2024-03-15'])}" + report_select("default"))

@@ -57,7 +57,8 @@ def write_report_csv(rows: DataFrame, path: str) -> None:
     Null values are written as an empty unquoted field; an empty string is
     written quoted, so the two stay apart on import.
     """
-    (as_text(rows).write.mode("errorifexists")
+    # A report has a line per ledger account at most, so one file holds it, with one header.
+    (as_text(rows).coalesce(1).write.mode("errorifexists")
         .options(header="true", sep=",", quote='"', escape='"', nullValue="",
                  emptyValue='""', ignoreLeadingWhiteSpace="false",
                  ignoreTrailingWhiteSpace="false", encoding="UTF-8")
@@ -81,7 +82,7 @@ def export_report(wh: Warehouse, path: str, table: str = REPORT_TABLE) -> LogEnt
                          int(obs.get["rows"]))
     except Exception as exc:
         entry = LogEntry(f"dm.{table}", start, now(), "Export to csv failed", path, None,
-                         str(exc).strip()[:2000] or type(exc).__name__)
+                         str(exc).strip() or type(exc).__name__)
     wh.log([entry])
     return entry
 
@@ -116,17 +117,21 @@ def parse_report_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*cols)
 
 
-def import_report(wh: Warehouse, path: str, table: str = COPY_TABLE) -> LogEntry:
-    """Replace the copy table with the typed rows of a CSV file, all or nothing."""
+def import_report(wh: Warehouse, path: str, table: str = COPY_TABLE,
+                  append: bool = False) -> LogEntry:
+    """Load the typed rows of a CSV file into the copy table, all or nothing.
+
+    The rows replace the table's, or with ``append`` are added to them.
+    """
     start = now()
     try:
         rows, obs = count_while_writing(parse_report_csv(wh.spark, path))
-        wh.publish("dm", table, rows)
+        (wh.append if append else wh.publish)("dm", table, rows)
         entry = LogEntry(f"dm.{table}", start, now(), "Import from csv finished", path,
                          int(obs.get["rows"]))
     except Exception as exc:
         entry = LogEntry(f"dm.{table}", start, now(), "Import from csv failed", path, None,
-                         str(exc).strip()[:2000] or type(exc).__name__)
+                         str(exc).strip() or type(exc).__name__)
     wh.log([entry])
     return entry
 

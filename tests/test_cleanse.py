@@ -54,6 +54,14 @@ def test_typed_key_collision_fails(spark):
         clean_feed(staged(spark, POSTINGS, rows), POSTINGS).collect()
 
 
+def test_key_collision_fails_whatever_is_read(spark):
+    rows = [("1", "31.01.2024", "1", "2", "5", 1), ("2", "31.01.2024", "1.0", "2", "6", 1)]
+    balances = clean_feed(staged(spark, BALANCES, rows), BALANCES)
+    for columns in (["account_rk"], ["balance_out"]):
+        with pytest.raises(Exception, match="share the typed key"):
+            balances.select(*columns).collect()
+
+
 def test_untypeable_kept_value_fails(spark):
     rows = [("1", "2024-01-05", "1", "2", "8736,00", "5", 1)]
     with pytest.raises(Exception):

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from kassa.plans import close
-from kassa.plans.loading import open_warehouse, run_detail_load, stage_rows
-from kassa.sources.delimited import read_feed_text, stage_files, transcode, write_options
+from kassa.plans.loading import open_warehouse, raw_feeds, run_detail_load, stage_rows
+from kassa.sources.delimited import norm_path, read_feed_text, stage_files, transcode, write_options
 from kassa.sources.feeds import read_raw
 from kassa.sources.report_csv import (
     COPY_TABLE,
+    REPORT_TABLE,
     import_report,
     multiset_difference,
 )
-from kassa.tables import CURRENCIES, POSTINGS
+from kassa.tables import ACCOUNTS, CURRENCIES, POSTINGS
 
 
 def test_failed_load_leaves_table_and_logs(spark, small_dir):
@@ -92,3 +95,35 @@ def test_cp866_transcode_keeps_text(spark, small_dir):
     back = read_feed_text(spark, f"{root}/out", CURRENCIES)
     assert multiset_difference(back, raw).first().rows == 0
     assert multiset_difference(raw, back).first().rows == 0
+
+
+def test_close_stops_at_a_failed_load(spark, small_dir):
+    wh = open_warehouse(spark, "test")
+    raw = raw_feeds(spark, small_dir)
+    # Made up for the test: an account version whose start is no date.
+    bad = raw[ACCOUNTS.name].limit(1).withColumn("data_actual_date", F.lit("2024-02-31")).withColumn("account_rk", F.lit("99"))
+    raw[ACCOUNTS.name] = raw[ACCOUNTS.name].unionByName(bad.withColumn("account_number", F.lit("30102810000000000001")))
+    with pytest.raises(RuntimeError, match=ACCOUNTS.name):
+        close.close_month(wh, raw, dt.date(2024, 1, 31))
+    assert wh.table("dm", REPORT_TABLE).isEmpty() and wh.table("dm", COPY_TABLE).isEmpty()
+
+
+def test_failed_reload_keeps_staged_rows(spark):
+    wh = open_warehouse(spark, "test")
+    root = tempfile.mkdtemp(prefix="feeds-")
+    for batch, header in ((1, "CURRENCY_RK"), (2, "NOT_A_COLUMN")):
+        folder = os.path.join(root, str(batch), f"batch_no={batch}")
+        os.makedirs(folder)
+        # Made up for the test: the second file names an unknown column.
+        with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as f:
+            f.write(f";{header}\n1;7\n")
+    stage_files(wh, CURRENCIES, os.path.join(root, "1"), reload=True)
+    entries = stage_files(wh, CURRENCIES, root, reload=True)
+    assert {e.status for e in entries} == {"Loading failed"}
+    assert [r.currency_rk for r in wh.table("source", CURRENCIES.name).collect()] == ["7"]
+
+
+def test_remote_paths_stay_whole():
+    assert norm_path("s3a://bucket/feeds/a.csv") == "s3a://bucket/feeds/a.csv"
+    assert norm_path("hdfs://name:8020/feeds/a.csv") == "hdfs://name:8020/feeds/a.csv"
+    assert norm_path("file:///feeds/a.csv") == "/feeds/a.csv"

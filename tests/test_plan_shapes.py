@@ -18,7 +18,7 @@ def plan_of(df) -> str:
 
 
 LAZY_QUERIES = [
-    marts.account_turnover, marts.trial_balance, marts.trial_balance_series,
+    marts.turnover_for_period, marts.trial_balance_account_lines,
     analysis.top_turnover_accounts, analysis.ledger_daily_turnover,
     analysis.cross_currency_postings, analysis.ledger_hierarchy_rollup,
     analysis.ledger_balance_rollup, analysis.rate_as_of, analysis.currency_exposure,
@@ -45,7 +45,7 @@ def test_top_k_limits_before_the_shuffle(spark, small_dir):
 
 
 def test_required_columns_filter_reaches_the_posting_scan(spark, small_dir):
-    plan = plan_of(marts.account_turnover(spark, small_dir))
+    plan = plan_of(marts.turnover_for_period(spark, small_dir))
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert any("IsNotNull(oper_date)" in line and "IsNotNull(debet_amount)" in line
                for line in pushed)

@@ -23,6 +23,8 @@ CASES = {
     "report_lines": (marts.trial_balance_account_lines, sql.TRIAL_BALANCE_ACCOUNT_LINES_SQL),
     "report": (marts.trial_balance, sql.TRIAL_BALANCE_SQL),
     "report_corrected": (marts.trial_balance_corrected, sql.TRIAL_BALANCE_CORRECTED_SQL),
+    "period_turnover": (marts.turnover_for_period, sql.TURNOVER_FOR_PERIOD_SQL),
+    "report_mid_month": (marts.trial_balance_mid_month, sql.TRIAL_BALANCE_MID_MONTH_SQL),
     "report_series": (marts.trial_balance_series, sql.TRIAL_BALANCE_SERIES_SQL),
 }
 
