@@ -40,12 +40,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages that occur more than once out of the texts; drop texts with nothing left."""
-    left = without_repeated_passages(docs.select("doc_id", "text"), PASSAGE_BYTES).where("size(spans) > 0").select(
-        "doc_id", F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("rest"))
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    left = without_repeated_passages(docs, PASSAGE_BYTES, keep=others)
+    text = F.col("kept_bytes").cast("string")
     # A span may end inside a character, which leaves a replacement character.
-    rest = F.replace("rest", F.lit("�"), F.lit(""))
-    text = F.when(F.col("rest").isNull(), F.col("text")).otherwise(rest)
-    return docs.join(left, "doc_id", "left").withColumn("text", text).where(F.trim("text") != "").withColumn(
+    whole = F.replace(F.make_valid_utf8(text), F.lit("�"), F.lit(""))
+    return left.withColumn("text", F.when(F.size("spans") > 0, whole).otherwise(text)).where(F.trim("text") != "").withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

@@ -17,7 +17,7 @@ passages are compared one by one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -172,19 +172,19 @@ def _removed(length: int):
                 spans.append([{"first": int(a), "last": int(b)} for a, b in edges])
             kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(ends)), pa.array(spans, kind), pa.array(texts, pa.binary())],
-                ["id", "n_bytes", "spans", "kept_bytes"])
+                [batch.column(0), pa.array(np.diff(ends)), pa.array(spans, kind), pa.array(texts, pa.binary()), *batch.columns[3:]],
+                ["id", "n_bytes", "spans", "kept_bytes", *batch.schema.names[3:]])
     return run
 
 
 def without_repeated_passages(docs: DataFrame, length: int = PASSAGE, id_column: str = "doc_id",
-                              text_column: str = "text") -> DataFrame:
+                              text_column: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """Texts without every byte of a passage of ``length`` bytes that also starts elsewhere.
 
     Elsewhere is any other place in any text, the same one included; no copy is
     spared. Returns each row's id, ``n_bytes``, ``spans`` (``first`` byte taken
     out and the one after the ``last``, in order) and ``kept_bytes``, the UTF-8
-    bytes that are left, which may cut a character. NULL texts are empty. Ids
+    bytes that are left, which may cut a character, then the columns to ``keep``. NULL texts are empty. Ids
     have to be unique; a row without an id keeps its text, though copies of its
     passages are removed elsewhere.
     """
@@ -202,22 +202,27 @@ def without_repeated_passages(docs: DataFrame, length: int = PASSAGE, id_column:
     whole = stored(_with_neighbours(ranked.orderBy("longer", "id", "start"), "longer", ends=False).drop("longer"), "runs")
     discard(ranked)
 
+    others = [F.struct(*[F.col(f"`{name}`") for name in keep]).alias("others")] if keep else []
+    whole_rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), *others)
     keyed = texts.where("id IS NOT NULL")
     runs = F.collect_list(F.struct("start", "many")).alias("runs")
     unsure = whole.where("NOT repeated")
     # Where only a part of a run is repeated, the rest may be in a run repeated as a whole: one of each kind will do.
-    others = whole.where("repeated AND leads").join(unsure.select("rank").distinct(), "rank", "left_semi")
-    compared = unsure.select("id", "start", "many").unionAll(others.select("id", "start", "many"))
+    examples = whole.where("repeated AND leads").join(unsure.select("rank").distinct(), "rank", "left_semi")
+    compared = unsure.select("id", "start", "many").unionAll(examples.select("id", "start", "many"))
     singles = keyed.join(compared.groupBy("id").agg(runs), "id").select("id", "text", "runs").mapInArrow(
         _passages(length), f"id {kind}, start int, hash long")
     repeated = _with_neighbours(singles.repartition("hash").sortWithinPartitions("hash"), "hash", ends=False)
     found = whole.where("repeated").select("id", "start", "many").unionAll(
         repeated.where("repeated").select("id", "start", F.lit(1).cast("short").alias("many")))
-    joined = keyed.join(found.groupBy("id").agg(runs), "id", "left").select("id", "text", "runs")
-    unnamed = texts.where("id IS NULL").select("id", "text", F.lit(None).cast(joined.schema["runs"].dataType).alias("runs"))
-    return joined.unionAll(unnamed).mapInArrow(
-        _removed(length), f"id {kind}, n_bytes long, spans array<struct<first: int, last: int>>, kept_bytes binary",
-    ).withColumnRenamed("id", id_column)
+    passed = whole_rows.columns[2:]
+    joined = whole_rows.where("id IS NOT NULL").join(found.groupBy("id").agg(runs), "id", "left").select("id", "text", "runs", *passed)
+    unnamed = whole_rows.where("id IS NULL").select(
+        "id", "text", F.lit(None).cast(joined.schema["runs"].dataType).alias("runs"), *passed)
+    kept = "".join(f", {name} {joined.schema[name].dataType.simpleString()}" for name in passed)
+    result = joined.unionAll(unnamed).mapInArrow(
+        _removed(length), f"id {kind}, n_bytes long, spans array<struct<first: int, last: int>>, kept_bytes binary{kept}")
+    return result.select(F.col("id").alias(id_column), "n_bytes", "spans", "kept_bytes", *[f"{name}.*" for name in passed])
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
