@@ -6,10 +6,10 @@ repeat the joined row, as the detail tables store intervals as given.
 
 Join strategy is left to the optimizer. The slices joined here (rates by
 day, versions on a few report dates) are bounded by currencies and days, not
-by posting volume; with adaptive execution Spark measures each side after
-its stage runs and broadcasts it only when the measured size is under
-``spark.sql.adaptive.autoBroadcastJoinThreshold``, else keeps the shuffle
-join. No side is forced into a broadcast unchecked.
+by posting volume. Spark broadcasts a side whose file size is under
+``spark.sql.autoBroadcastJoinThreshold`` when planning, or whose measured size
+is under ``spark.sql.adaptive.autoBroadcastJoinThreshold`` when running, else
+keeps the shuffle join. No side is forced into a broadcast by a hint.
 """
 
 from __future__ import annotations
