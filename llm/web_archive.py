@@ -1,7 +1,8 @@
 r"""Write web pages as WARC archives and read archives back.
 
 Archives are plain WARC 1.1 files, written and read through Spark's text source,
-so they can lie in any store Spark reaches and large files are read in splits.
+so they can lie in any store Spark reaches, and large uncompressed files are read
+in splits.
 
 Reading cuts a file at each ``\r\n\r\nWARC/``. Every cut is only a candidate
 record, for a payload may hold the same bytes. A candidate names its successor:
@@ -36,12 +37,13 @@ _CANDIDATE = f"path string, split long, at long, after long, leaves long, next_s
 
 
 def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url",
-                   payload_column: str = "html") -> None:
+                   payload_column: str = "html", compression: str = "gzip") -> None:
     """Write a record for every page into WARC files in a new folder.
 
     Of pages with the same payload of ``SHORTEST_REVISIT`` bytes or more, the one
     with the largest id is a response and the others revisit it, without a
-    payload of their own. NULL payloads are empty, NULL URLs too.
+    payload of their own. NULL payloads are empty, NULL URLs too. Files are
+    compressed as a whole; with ``compression`` "none" they can be read in splits.
     """
     rows = pages.select(
         F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(url_column), F.lit("")).alias("url"),
@@ -67,7 +69,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
         F.lit("Content-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(block).cast("string"), F.lit("\r\n\r\n"), block]
     records.select(F.concat(*fields).alias("value")).write.option("lineSep", "\r\n\r\n").option(
-        "maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+        "maxRecordsPerFile", RECORDS_PER_FILE).text(folder, compression=compression)
 
 
 def _segments(spark: SparkSession, folder: str) -> DataFrame:

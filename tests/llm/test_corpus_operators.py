@@ -187,14 +187,15 @@ def test_seating_follows_the_chances():
     assert list(seated(np.array([0, 1]), np.ones(2), 0.4, pick)) == [0, 1]
 
 
-def test_archives_return_every_page(spark):
+@pytest.mark.parametrize("compression", ["none", "gzip"])
+def test_archives_return_every_page(spark, compression):
     # Made up for the test: payloads that quote whole archive records.
     fake = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.1\r\n"
     pages = {i: (f"http://x/{i}", prose(i, 40) + (fake * (i % 3)) * (i % 2)) for i in range(300)}
     pages |= {400 + i: ("a\r\nb", "same " * 300) for i in range(5)} | {500: (None, None), 501: ("u", ""), 502: ("u", fake), 503: ("u", "é\r\n\r\n")}
     table = spark.createDataFrame([(i, u, h, 0) for i, (u, h) in pages.items()], "page_id long, url string, html string, size int")
     folder = new_folder(table, "archives")
-    write_archives(table.coalesce(2), folder)
+    write_archives(table.coalesce(2), folder, compression=compression)
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")  # many splits a file
     try:
