@@ -31,10 +31,10 @@ def neighbour_graph(vectors: np.ndarray, k: int = GRAPH_NEIGHBOURS) -> np.ndarra
     norms = (vectors ** 2).sum(1)
     k = min(k, len(vectors) - 1)
     found = []
-    for first in range(0, len(vectors), 500):
-        away = norms - 2 * vectors[first:first + 500] @ vectors.T
+    for first in range(0, len(vectors), 64):
+        away = norms - 2 * vectors[first:first + 64] @ vectors.T
         away[np.arange(len(away)), first + np.arange(len(away))] = np.inf
-        found.append(np.argpartition(away, k - 1, axis=1)[:, :k])
+        found.append(np.argpartition(away, k - 1, axis=1)[:, :k].copy())  # frees the full rows
     return np.concatenate(found)
 
 
@@ -113,7 +113,7 @@ def learn_parts(vectors: np.ndarray, parts: int = PARTS) -> PartClassifier | Non
     graph = neighbour_graph(vectors)
     part = balanced_parts(graph, parts)
     near = np.concatenate((part[:, None], part[graph]), axis=1)
-    return PartClassifier(vectors, np.eye(parts)[near].mean(1))
+    return PartClassifier(vectors, np.stack([(near == i).mean(1) for i in range(parts)], 1))
 
 
 def _routed(classifier: PartClassifier | None, expected: float) -> Callable:
