@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.functions import account_prefix, fx_convert, is_foreign, valid_on
-from kassa.operators.temporal import daily_rates, ts_literal
-from kassa.operators.turnover import posting_legs
+from kassa.operators.temporal import ts_literal
+from kassa.operators.turnover import matched_leg_sums, posting_legs
 from kassa.operators.versions import first_valid_intervals
 from kassa.plans.analysis import month_of, monthly_turnover
 from kassa.plans.marts import HALF_YEAR, MONTH_ENDS, detail, turnover_for
@@ -49,17 +49,14 @@ def approx_active_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def valued_legs(d, first: dt.date, last: dt.date) -> DataFrame:
-    """Posting legs in roubles: every valid account version and rate repeats a leg."""
-    legs = posting_legs(d.postings, first, last)
-    v = d.accounts.select(F.col("account_rk").alias("v_acc"), "currency_rk",
-                          F.col("data_actual_date").alias("v_start"),
-                          F.col("data_actual_end_date").alias("v_end"))
-    matched = legs.join(v, (legs["account_rk"] == v["v_acc"])
-                        & valid_on(legs["on_date"], v["v_start"], v["v_end"]))
-    rates = daily_rates(d.rates, first, last).withColumnRenamed("reduced_cource", "rate")
-    return (matched.join(rates, ["currency_rk", "on_date"], "left")
-                   .select("on_date", "account_rk", "side",
-                           fx_convert("amount", "rate").alias("value_rub")))
+    """Posting legs in roubles: every valid account version and rate repeats a leg.
+
+    Versions and rates are matched once per account and day, and legs join on both.
+    """
+    rates = matched_leg_sums(d.postings, d.accounts, d.rates, first, last).select(
+        "on_date", "account_rk", "rate")
+    return (posting_legs(d.postings, first, last).join(rates, ["on_date", "account_rk"])
+            .select("on_date", "account_rk", "side", fx_convert("amount", "rate").alias("value_rub")))
 
 
 def posting_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from kassa.operators.overlaps import overlapping_pairs
 from kassa.operators.report import trial_balance as group_report
 from kassa.operators.temporal import daily_rates, side_by_side, ts_literal, versions_on
 from kassa.operators.turnover import daily_leg_sums, posting_legs, version_matched_sums
-from kassa.operators.versions import first_valid_intervals
+from kassa.operators.versions import first_valid_intervals, first_version_by_day
 from kassa.plans.marts import HALF_YEAR, JANUARY, MONTH_ENDS, REPORT_DATE, detail, \
     lines_for, turnover_for
 
@@ -106,37 +106,26 @@ def posting_leg_imbalance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Postings whose two legs differ by more than a kopeck in roubles.
 
     Each leg takes its first valid account version and that currency's first
-    valid rate. Both are cut to non-overlapping intervals on the small
-    dimension side, so every posting meets at most one version and one rate
-    per leg and is never regrouped after the joins.
+    valid rate. Both are found once per account and day; postings then join on
+    the account and the day, at most one row per leg, and are never regrouped.
     """
     d = detail(spark, source_dir)
-    acc = first_valid_intervals(d.accounts).select(
-        "account_rk", "currency_rk", "eff_start", "eff_end")
-    rate = first_valid_intervals(d.rates, key="currency_rk").select(
+    versions = first_version_by_day(d.postings, d.accounts)
+    rates = first_valid_intervals(d.rates, key="currency_rk").select(
         F.col("currency_rk").alias("r_cur"), F.col("reduced_cource").alias("rate"),
-        F.col("eff_start").alias("r_start"), F.col("eff_end").alias("r_end"))
-    p = d.postings
-
-    def leg_versions(side: str) -> DataFrame:
-        return acc.select(F.col("account_rk").alias(f"{side}_acc"),
-                          F.col("currency_rk").alias(f"{side}_cur"),
-                          F.col("eff_start").alias(f"{side}_s"),
-                          F.col("eff_end").alias(f"{side}_e"))
-
-    c, dv = leg_versions("c"), leg_versions("d")
-    j = (p.join(c, (p["credit_account_rk"] == c["c_acc"])
-                & p["oper_date"].between(c["c_s"], c["c_e"]), "left")
-          .join(dv, (p["debet_account_rk"] == dv["d_acc"])
-                & p["oper_date"].between(dv["d_s"], dv["d_e"]), "left"))
-    rc = rate.select(*[F.col(x).alias(f"c{x}") for x in rate.columns])
-    rd = rate.select(*[F.col(x).alias(f"d{x}") for x in rate.columns])
-    j = (j.join(rc, (j["c_cur"] == rc["cr_cur"])
-                & j["oper_date"].between(rc["cr_start"], rc["cr_end"]), "left")
-          .join(rd, (j["d_cur"] == rd["dr_cur"])
-                & j["oper_date"].between(rd["dr_start"], rd["dr_end"]), "left"))
-    credit_rub = F.when(F.col("c_acc").isNotNull(), fx_convert("credit_amount", "crate"))
-    debet_rub = F.when(F.col("d_acc").isNotNull(), fx_convert("debet_amount", "drate"))
+        "eff_start", "eff_end")
+    valued = versions.join(rates, (versions["currency_rk"] == rates["r_cur"])
+                           & versions["on_date"].between(rates["eff_start"], rates["eff_end"]), "left")
+
+    def leg_rates(side: str) -> DataFrame:
+        return valued.select(F.col("on_date").alias("oper_date"),
+                             F.col("account_rk").alias(f"{side}_account_rk"),
+                             F.col("rate").alias(f"{side}_rate"), F.lit(True).alias(f"{side}_valid"))
+
+    j = (d.postings.join(leg_rates("credit"), ["oper_date", "credit_account_rk"], "left")
+          .join(leg_rates("debet"), ["oper_date", "debet_account_rk"], "left"))
+    credit_rub = F.when(F.col("credit_valid"), fx_convert("credit_amount", "credit_rate"))
+    debet_rub = F.when(F.col("debet_valid"), fx_convert("debet_amount", "debet_rate"))
     out = j.select("oper_date", "credit_account_rk", "debet_account_rk", "credit_amount",
                    "debet_amount", credit_rub.cast("decimal(38,12)").alias("credit_rub"),
                    debet_rub.cast("decimal(38,12)").alias("debet_rub"))
