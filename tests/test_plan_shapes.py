@@ -49,3 +49,12 @@ def test_required_columns_filter_reaches_the_posting_scan(spark, small_dir):
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert any("IsNotNull(oper_date)" in line and "IsNotNull(debet_amount)" in line
                for line in pushed)
+
+
+@pytest.mark.parametrize("query", [quality.posting_leg_imbalance, analysis.cross_currency_postings],
+                         ids=lambda q: q.__name__)
+def test_postings_join_by_account_and_day(spark, small_dir, query):
+    keys = [line for line in plan_of(query(spark, small_dir)).splitlines() if line.startswith("Left keys")]
+    for account in ("credit_account_rk", "debet_account_rk"):
+        assert any(account in line and "oper_date" in line for line in keys)
+        assert not any(account in line and "oper_date" not in line for line in keys)
