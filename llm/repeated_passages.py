@@ -92,7 +92,7 @@ def _positions(length: int):
                     [rows.column(0).take(pa.array(text)), pa.array((first - ends[text]).astype(np.int32)),
                      pa.array((last - first + 1).astype(np.int16)), pa.array(ranks[0].view(np.int64)),
                      *[pa.array(rank.astype(np.uint16).view(np.int16)) for rank in ranks[1:]],
-                     pa.array(hashes.of(first, last + length).astype(np.uint32).view(np.int32))],
+                     pa.array(hashes.of(first, last + length).view(np.int64))],
                     ["id", "start", "many", "rank", "next1", "next2", "all_bytes"])
     return run
 
@@ -191,7 +191,7 @@ def without_repeated_passages(docs: DataFrame, length: int = PASSAGE, id_column:
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     ranked = stored(texts.mapInArrow(
-        _positions(length), f"id {kind}, start int, many short, rank long, next1 short, next2 short, all_bytes int"), "positions")
+        _positions(length), f"id {kind}, start int, many short, rank long, next1 short, next2 short, all_bytes long"), "positions")
     for following in ("next1", "next2", "all_bytes"):
         before, ranked = ranked, stored(_with_neighbours(ranked.orderBy("rank", "id", "start"), "rank", ends=True)
                                         .where("repeated").drop("repeated", "leads"), "positions")

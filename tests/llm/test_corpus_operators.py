@@ -100,6 +100,14 @@ def test_repeated_passages_match_brute_force(docs, texts, length):
         assert row.n_bytes == len(text) and sum(s.last - s.first for s in row.spans) == len(gone)
 
 
+def test_text_beside_a_repeated_passage_stays(spark):
+    # Made up for the test: the last 32 bits of these texts' hashes are equal from byte 49 on.
+    passage = "the same passage stands in all of these texts, word for word and byte for byte. "
+    ends = {1: "00000025928528513448", 2: "00000406242812170723"}
+    rows = without_repeated_passages(spark.createDataFrame([(i, passage + end) for i, end in ends.items()], "doc_id long, text string"), 40)
+    assert {r.doc_id: bytes(r.kept_bytes).decode() for r in rows.collect()} == {1: "025928528513448", 2: "406242812170723"}
+
+
 def test_contained_items_match_brute_force(spark, docs, texts):
     items = [(i, changed(" ".join(prose(i % 20, 150).split(" ")[5:5 + size]), size // 60, i))
              for i, size in enumerate([5, 9, 20, 21, 36, 40, 60, 70, 100, 140])] + [(50, None), (51, "too short"), (None, prose(3, 30))]
