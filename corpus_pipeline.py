@@ -16,13 +16,13 @@ from llm.decontamination import contained_items
 from llm.language_id import UNDETERMINED, identify_language, language_profiles
 from llm.near_duplicates import near_duplicates
 from llm.piece_encoding import encode_pieces
-from llm.repeated_passages import without_repeated_passages
+from llm.repeated_passages import without_repeated_words
 from llm.store import stored
 
 # Texts whose letters resemble no known language any more than this are dropped.
 LEAST_LANGUAGE_SCORE = 0.2
-# Bytes from which a repeated passage is removed: some 50 short words.
-PASSAGE_BYTES = 256
+# Words from which a repeated passage is removed.
+PASSAGE_WORDS = 51
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take passages that occur more than once out of the texts; drop texts with nothing left."""
+    """Take passages of over 50 words that occur more than once out of the texts; drop texts with nothing left."""
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    left = without_repeated_passages(docs, PASSAGE_BYTES, keep=others)
+    left = without_repeated_words(docs, PASSAGE_WORDS, keep=others)
     text = F.col("kept_bytes").cast("string")
     # A span may end inside a character, which leaves a replacement character.
     whole = F.replace(F.make_valid_utf8(text), F.lit("�"), F.lit(""))

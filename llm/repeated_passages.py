@@ -13,6 +13,10 @@ depends on the passage alone, so equal passages meet at equal anchors, and an an
 whose first such anchor it is. If all of their bytes together occur elsewhere,
 all are repeated; where only a part does, at the ends of a repeated region, the
 passages are compared one by one.
+
+Passages can also be counted in words. Every passage of 51 words holds 26 runs of 26
+words, and the run whose hash is the least of these depends on the passage alone. Only
+around such runs that occur more than once are passages compared, all of them.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm.store import discard, stored
-from llm.textbatch import chunks, mix, power_tables, text_bytes
+from llm.textbatch import chunks, mix, power_tables, text_bytes, word_starts, word_stops
 
 PASSAGE = 400
 # Bytes hashed at each position to choose anchors.
@@ -56,11 +60,15 @@ class _Hashes:
 
 def _anchors(hashes: _Hashes, size: int, spread: int) -> np.ndarray:
     """Positions whose hash is the least of ``spread`` in a row, the later one of equals."""
-    count = size - GRAM + 1
-    if count < spread:
+    count = max(size - GRAM + 1, 0)
+    return _least(mix((hashes.sums[GRAM:] - hashes.sums[:count]) * hashes.down[:count]) if count else np.zeros(0, np.uint64), spread)
+
+
+def _least(values: np.ndarray, spread: int) -> np.ndarray:
+    """Where a value is the least of ``spread`` in a row, the later one of equals."""
+    if len(values) < spread:
         return np.zeros(0, np.int64)
-    least = mix((hashes.sums[GRAM:] - hashes.sums[:count]) * hashes.down[:count])
-    least = (least & ~_LOW) | (_LOW - np.arange(count, dtype=np.uint64))
+    least = (values & ~_LOW) | (_LOW - np.arange(len(values), dtype=np.uint64))
     step = 1
     while step < spread:
         ahead = min(step, spread - step)
@@ -153,6 +161,60 @@ def _passages(length: int):
     return run
 
 
+def _word_runs(data: np.ndarray, ends: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
+    """Runs of ``words`` words: their text, place in the text, first byte and the byte after the last."""
+    starts, bounds = word_starts(data, ends)
+    stops = word_stops(data, ends, starts)
+    counts = np.maximum(np.diff(bounds) - words + 1, 0)
+    text = np.repeat(np.arange(len(counts)), counts)
+    place = np.arange(len(text)) - (np.cumsum(counts) - counts)[text]
+    word = bounds[text] + place
+    return text, place, starts[word], stops[word + words - 1]
+
+
+def _word_anchors(words: int):
+    """Runs of half a passage's words of which every passage holds one that depends on it alone."""
+    half = (words + 1) // 2
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, ends in chunks(batch):
+                text, place, first, last = _word_runs(data, ends, half)
+                hashes = _Hashes(data).of(first, last)
+                at = _least(hashes, words - half + 1)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0).take(pa.array(text[at])), pa.array(place[at].astype(np.int32)), pa.array(hashes[at].view(np.int64))],
+                    ["id", "place", "hash"])
+    return run
+
+
+def _word_passages(words: int):
+    """The bytes and the hash of every passage that holds one of the given runs."""
+    inner = words - (words + 1) // 2
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for rows, data, ends in chunks(batch):
+                text, place, first, last = _word_runs(data, ends, words)
+                held = np.zeros(len(text), bool)
+                bounds = np.searchsorted(text, np.arange(rows.num_rows + 1))
+                for i in range(rows.num_rows):
+                    anchors = batch.column(2)[done + i].values.to_numpy()
+                    size = bounds[i + 1] - bounds[i]
+                    change = np.zeros(size + 1, np.int64)
+                    np.add.at(change, np.minimum(np.maximum(anchors - inner, 0), size), 1)
+                    np.add.at(change, np.minimum(anchors + 1, size), -1)
+                    held[bounds[i]:bounds[i + 1]] = np.cumsum(change[:-1]) > 0
+                done += rows.num_rows
+                text, first, last = text[held], first[held], last[held]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0).take(pa.array(text)), pa.array((first - ends[text]).astype(np.int32)),
+                     pa.array((last - first).astype(np.int32)), pa.array(_Hashes(data).of(first, last).view(np.int64))],
+                    ["id", "start", "many", "hash"])
+    return run
+
+
 def _removed(length: int):
     """Texts without the bytes of repeated passages, and the spans taken out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,10 +224,10 @@ def _removed(length: int):
             for i, runs in enumerate(batch.column(2)):
                 text = data[ends[i]:ends[i + 1]]
                 covered = np.zeros(len(text) + 1, np.int32)
-                for run in runs.values or ():
-                    first, many = run["start"].as_py(), run["many"].as_py()
-                    covered[min(first, len(text))] += 1
-                    covered[min(first + many - 1 + length, len(text))] -= 1
+                if runs.values is not None:
+                    first, many = (x.to_numpy().astype(np.int64) for x in runs.values.flatten())
+                    np.add.at(covered, np.minimum(first, len(text)), 1)
+                    np.add.at(covered, np.minimum(first + many - 1 + length, len(text)), -1)
                 gone = np.cumsum(covered[:-1]) > 0
                 edges = np.flatnonzero(np.diff(np.concatenate(([0], gone, [0])))).reshape(-1, 2)
                 texts.append(text[~gone].tobytes())
@@ -189,7 +251,7 @@ def without_repeated_passages(docs: DataFrame, length: int = PASSAGE, id_column:
     passages are removed elsewhere.
     """
     kind = docs.schema[id_column].dataType.simpleString()
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    texts = _texts(docs, id_column, text_column)
     ranked = stored(texts.mapInArrow(
         _positions(length), f"id {kind}, start int, many short, rank long, next1 short, next2 short, all_bytes long"), "positions")
     for following in ("next1", "next2", "all_bytes"):
@@ -202,8 +264,6 @@ def without_repeated_passages(docs: DataFrame, length: int = PASSAGE, id_column:
     whole = stored(_with_neighbours(ranked.orderBy("longer", "id", "start"), "longer", ends=False).drop("longer"), "runs")
     discard(ranked)
 
-    others = [F.struct(*[F.col(f"`{name}`") for name in keep]).alias("others")] if keep else []
-    whole_rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), *others)
     keyed = texts.where("id IS NOT NULL")
     runs = F.collect_list(F.struct("start", "many")).alias("runs")
     unsure = whole.where("NOT repeated")
@@ -215,6 +275,40 @@ def without_repeated_passages(docs: DataFrame, length: int = PASSAGE, id_column:
     repeated = _with_neighbours(singles.repartition("hash").sortWithinPartitions("hash"), "hash", ends=False)
     found = whole.where("repeated").select("id", "start", "many").unionAll(
         repeated.where("repeated").select("id", "start", F.lit(1).cast("short").alias("many")))
+    return _without(docs, found, length, id_column, text_column, keep)
+
+
+def without_repeated_words(docs: DataFrame, words: int = 51, id_column: str = "doc_id",
+                           text_column: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+    """Texts without every passage of ``words`` words that also stands elsewhere, byte for byte.
+
+    Words are separated by white space, so a passage has no least number of bytes.
+    Takes and returns the same as ``without_repeated_passages`` otherwise.
+    """
+    kind = docs.schema[id_column].dataType.simpleString()
+    texts = _texts(docs, id_column, text_column)
+    anchors = stored(texts.mapInArrow(_word_anchors(words), f"id {kind}, place int, hash long"), "anchors")
+    repeated = _with_neighbours(anchors.orderBy("hash", "id", "place"), "hash", ends=True).where("repeated AND id IS NOT NULL")
+    places = repeated.groupBy("id").agg(F.collect_list("place").alias("places"))
+    passages = stored(texts.join(places, "id").select("id", "text", "places").mapInArrow(
+        _word_passages(words), f"id {kind}, start int, many int, hash long"), "passages")
+    discard(anchors)
+    # Stored, so that a join with a passage of very many texts can be split.
+    twice = stored(passages.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated")
+    found = passages.join(twice, "hash", "left_semi").select("id", "start", "many")
+    return _without(docs, found, 1, id_column, text_column, keep)
+
+
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+
+
+def _without(docs: DataFrame, found: DataFrame, length: int, id_column: str, text_column: str, keep: Sequence[str]) -> DataFrame:
+    """Texts without the passages of ``length`` bytes that start in the runs ``found``."""
+    kind = docs.schema[id_column].dataType.simpleString()
+    others = [F.struct(*[F.col(f"`{name}`") for name in keep]).alias("others")] if keep else []
+    whole_rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), *others)
+    runs = F.collect_list(F.struct("start", "many")).alias("runs")
     passed = whole_rows.columns[2:]
     joined = whole_rows.where("id IS NOT NULL").join(found.groupBy("id").agg(runs), "id", "left").select("id", "text", "runs", *passed)
     unnamed = whole_rows.where("id IS NULL").select(

@@ -97,6 +97,12 @@ def word_starts(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     return starts, np.searchsorted(starts, ends)
 
 
+def word_stops(data: np.ndarray, ends: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The byte after each word that starts at ``starts``."""
+    space = np.append(np.flatnonzero(_IS_SPACE[data]), len(data))
+    return np.minimum(space[np.searchsorted(space, starts)], ends[np.searchsorted(ends, starts, side="right")])
+
+
 def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and the n+1 word offsets of the n texts."""
     starts, bounds = word_starts(data, ends)
@@ -118,9 +124,7 @@ def word_spellings(data: np.ndarray, ends: np.ndarray, first: int, last: int) ->
         return [np.zeros(0, np.uint64)] * 3, bounds
     up, down = power_tables(len(data) + 1)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUE[data] * up[:len(data)])))
-    space = np.append(np.flatnonzero(_IS_SPACE[data]), len(data))
-    stops = space[np.searchsorted(space, starts)]
-    stops = np.minimum(stops, ends[np.searchsorted(ends, starts, side="right")])
+    stops = word_stops(data, ends, starts)
 
     def part(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return mix((sums[b] - sums[a]) * down[a])

@@ -12,6 +12,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from corpus_pipeline import remove_repeated_passages
 from llm.chat_format import conversation_digests, format_conversations, parsed_turns
 from llm.components import components
 from llm.decontamination import contained_items
@@ -19,7 +20,7 @@ from llm.language_id import identify_language, language_profiles
 from llm.language_model import document_scores, score_texts, seated
 from llm.near_duplicates import near_duplicates
 from llm.piece_encoding import PieceModel, encode_pieces
-from llm.repeated_passages import without_repeated_passages
+from llm.repeated_passages import without_repeated_passages, without_repeated_words
 from llm.store import new_folder
 from llm.toxicity import score_toxicity
 from llm.vector_search import nearest_vectors
@@ -108,6 +109,28 @@ def test_text_beside_a_repeated_passage_stays(spark):
     assert {r.doc_id: bytes(r.kept_bytes).decode() for r in rows.collect()} == {1: "025928528513448", 2: "406242812170723"}
 
 
+def test_repeated_words_match_brute_force(docs, texts):
+    spans = {i: [m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", (t or "").encode())] for i, t in texts.items()}
+    passages: dict[bytes, list] = {}
+    for i, words in spans.items():
+        for (first, _), (_, last) in zip(words, words[50:]):
+            passages.setdefault((texts[i] or "").encode()[first:last], []).append((i, first, last))
+    gone: dict[int, set] = {i: set() for i in texts}
+    for places in passages.values():
+        for i, first, last in places if len(places) > 1 else ():
+            gone[i].update(range(first, last))
+    for row in without_repeated_words(docs).collect():
+        assert bytes(row.kept_bytes) == bytes(b for i, b in enumerate((texts[row.doc_id] or "").encode()) if i not in gone[row.doc_id])
+
+
+def test_corpus_loses_repeated_passages_of_short_words(spark):
+    # Made up for the test: 51 words of 152 bytes, and 50 words of over 500.
+    short, long = " ".join(f"{i:02d}" for i in range(51)), " ".join(f"{i:010d}" for i in range(50))
+    rows = [(i, f"{prose(i, 60)} {passage} {prose(9 + i, 60)}", 0) for i, passage in enumerate([short, short, long, long])]
+    left = {r.doc_id: r for r in remove_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars int"), "").collect()}
+    assert [left[i].text for i in range(4)] == [text.replace(short, "") for _, text, _ in rows]
+
+
 def test_contained_items_match_brute_force(spark, docs, texts):
     items = [(i, changed(" ".join(prose(i % 20, 150).split(" ")[5:5 + size]), size // 60, i))
              for i, size in enumerate([5, 9, 20, 21, 36, 40, 60, 70, 100, 140])] + [(50, None), (51, "too short"), (None, prose(3, 30))]
