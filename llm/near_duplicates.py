@@ -11,6 +11,10 @@ coordinates are; each meets the first, which is the most typical copy, and the
 few before it, so a group of thousands of copies costs a few pairs a document.
 Pairs that agree often enough are then confirmed on their full shingle sets,
 and confirmed links are joined into components.
+
+What larger postings leave uncompared is compared afterwards, but only between
+documents of different components. A posting is cut into parts, and every two parts
+are a block of bounded size, so that many tasks share a large posting.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ COORDINATES = 64
 MISS = 1e-4
 # Documents before it in a posting that a document is compared with, besides the first.
 NEIGHBOURS = 4
+# Documents in each of the two parts of a posting that are compared as one block, about.
+PART = 500
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -103,6 +109,81 @@ def _similar(size: int, percent: int):
     return run
 
 
+def _agreeing_apart(matches: int):
+    """Pairs of a block in different components that agree in ``matches`` places, this posting's being the first."""
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        place, _, one, two = (x.as_py() for x in key)
+        ids, component, part = (rows.column(name).to_numpy() for name in ("id", "component", "part"))
+        values = rows.column("signature").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+        left, right = np.flatnonzero(part == one), np.flatnonzero(part == two)
+        others, found = values[right], []
+        for i in left:
+            apart = component[right] != component[i]
+            if one == two:
+                apart &= right > i
+            at = np.flatnonzero(apart)
+            equal = others[at] == values[i]
+            at = at[(equal.sum(1) >= matches) & ~equal[:, :place].any(1)]
+            found.append(np.stack((np.full(len(at), ids[i]), ids[right[at]])))
+        a, b = np.concatenate(found, 1) if found else np.zeros((2, 0), np.int64)
+        return pa.table([pa.array(np.full(len(a), x), kind) for x, kind in zip(
+            (place, key[1].as_py(), one, two), (pa.int32(), pa.int32(), pa.int64(), pa.int64()))] + [pa.array(a), pa.array(b)],
+            ["place", "value", "one", "two", "a", "b"])
+    return run
+
+
+def _similar_in_block(size: int, percent: int):
+    """Keep a block's pairs whose full shingle sets reach the similarity."""
+    def run(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+        ids, sets, sizes = [], [], []
+        for batch in texts.combine_chunks().to_batches():
+            for rows, data, ends in chunks(batch):
+                found, bounds = _shingle_sets(data, ends, size)
+                ids.append(rows.column(rows.schema.get_field_index("id")).to_numpy())
+                sets.append(found)
+                sizes.append(np.diff(bounds))
+        ids, sizes = np.concatenate(ids), np.concatenate(sizes)
+        names, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+        bounds = np.concatenate(([0], np.cumsum(sizes)))
+        a, b = pairs.column("a").to_numpy(), pairs.column("b").to_numpy()
+        order = np.argsort(a, kind="stable")
+        a, b = a[order], b[order]
+        links, marked = [], np.zeros(len(names), bool)
+        for i in np.flatnonzero(np.isin(ids, a)):
+            own = shingle[bounds[i]:bounds[i + 1]]
+            marked[own] = True
+            partners = b[np.searchsorted(a, ids[i]):np.searchsorted(a, ids[i], side="right")]
+            at = np.flatnonzero(np.isin(ids, partners) & (sizes > 0))
+            common = np.array([np.count_nonzero(marked[shingle[bounds[j]:bounds[j + 1]]]) for j in at], np.int64)
+            marked[own] = False
+            near = at[100 * common >= percent * (len(own) + sizes[at] - common)]
+            links.append(np.stack((np.full(len(near), ids[i]), ids[near])))
+        a, b = np.concatenate(links, 1) if links else np.zeros((2, 0), np.int64)
+        return pa.table([pa.array(a), pa.array(b)], ["a", "b"])
+    return run
+
+
+def _links_apart(postings: DataFrame, found: DataFrame, signatures: DataFrame, texts: DataFrame,
+                 matches: int, size: int, percent: int) -> DataFrame:
+    """Links between different components of ``found`` in postings too large for the neighbours to cover."""
+    large = postings.where(F.col("size") > NEIGHBOURS + 2).join(found, "id", "left").select(
+        "place", "value", "size", "id", F.coalesce("component_id", "id").alias("component"))
+    mixed = large.groupBy("place", "value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+        "low < high").select("place", "value")
+    parts = F.ceil(F.col("size") / PART)
+    cut = large.join(mixed, ["place", "value"]).withColumn("part", F.pmod(F.xxhash64("id"), parts)).select(
+        "place", "value", "id", "component", "part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
+    blocks = cut.select("place", "value", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"),
+                        "id", "component", "part").join(signatures, "id")
+    block = ["place", "value", "one", "two"]
+    pairs = stored(blocks.groupBy(*block).applyInArrow(
+        _agreeing_apart(matches), "place int, value int, one long, two long, a long, b long"), "pairs")
+    needed = pairs.select(*block, F.explode(F.array("a", "b")).alias("id")).distinct().join(texts, "id").select(
+        *block, "id", "text").toDF(*block, "id", "text")
+    return stored(pairs.groupBy(*block).cogroup(needed.groupBy(*block)).applyInArrow(
+        _similar_in_block(size, percent), "a long, b long"), "links")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of ``percent``.
@@ -142,11 +223,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     agreeing = stored(
         pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
         .select("a", "b", "sketch_a", "sketch_b").mapInArrow(_agreeing(matches), "a long, b long"), "pairs")
-    discard(shared)
     links = agreeing.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select(
         "a", "b", "text_a", "text_b").mapInArrow(_similar(shingle_words, percent), "a long, b long")
 
     found = components(links.unionAll(copies))
+    more = _links_apart(shared, found, typical.select("id", "signature"), texts, matches, shingle_words, percent)
+    discard(shared)
+    if not more.isEmpty():
+        found = components(found.unionAll(more))
     return signed.select("id", "n_shingles").join(found, "id", "left").select(
         F.col("id").alias(id_column), "n_shingles",
         F.coalesce("component_id", "id").alias("component_id"),

@@ -79,6 +79,21 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert all(r.kept == (r.component_id == i) for i, r in got.items())
 
 
+def test_distant_near_copies_in_a_large_group_are_linked(spark):
+    # Made up for the test: 400 copies of one text with changes of their own, so that few pairs are similar enough.
+    texts = {i: changed(prose(1, 200), 3 + i % 5, i) for i in range(400)}
+    sets = {i: shingle_set(t, 3) for i, t in texts.items()}
+    root = {i: i for i in sets}
+    for a in sets:
+        for b in range(a):
+            common = len(sets[a] & sets[b])
+            if root[a] != root[b] and 100 * common >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = {i: low if r == high else r for i, r in root.items()}
+    docs = spark.createDataFrame(texts.items(), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs, shingle_words=3, percent=85).collect()} == root
+
+
 def test_components_of_long_chains(spark):
     links = [(i + 1, i) for i in range(1, 60)] + [(100, 7), (200, 201), (201, 200), (5, 5)]
     got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
