@@ -69,6 +69,11 @@ class FeedSpec:
                 return c
         raise KeyError(name)
 
+    @property
+    def key_date(self) -> str:
+        """The date column of the key, which tells the row's month."""
+        return next(c.name for c in self.columns if c.name in self.key and c.kind.startswith("date"))
+
     @property
     def staging_schema(self) -> T.StructType:
         """The all-text staging table: ``id``, the feed columns, ``batch_no``."""
