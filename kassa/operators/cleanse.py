@@ -105,13 +105,15 @@ def _raw_key(spec: FeedSpec) -> Column:
     return F.expr(f"named_struct({', '.join(fields)})")
 
 
-def choose_latest(filtered: DataFrame, spec: FeedSpec, by: tuple[str, ...] = ()) -> DataFrame:
+def choose_latest(filtered: DataFrame, spec: FeedSpec, by: tuple[str, ...] = (), keep_order: bool = False) -> DataFrame:
     """One row per typed key: the kept row's raw non-key texts.
 
     Output: the typed key columns plus every non-key column as raw text.
     Fails at run time if two raw key groups type to the same key. With
     ``by``, the choice is made separately within each value of those columns
-    (for example per delivery batch), which are kept in the output.
+    (for example per delivery batch), which are kept in the output. With
+    ``keep_order`` the output has the kept row's ordering struct ``__win`` and
+    its ``__raw_key`` instead of the non-key texts.
     """
     typed_key = [type_value(spec.column(k), F.col(k)).alias(k) for k in spec.key]
     chosen = (
@@ -131,7 +133,7 @@ def choose_latest(filtered: DataFrame, spec: FeedSpec, by: tuple[str, ...] = ())
                  "to_json(`__key_lo`), ' and ', to_json(`__key_hi`)))")
     return chosen.where(f"CASE WHEN `__key_lo` <> `__key_hi` THEN {collision} ELSE true END").selectExpr(
         *[f"`{c}`" for c in (*by, *spec.key)],
-        *[f"`__win`.`{n}` AS `{n}`" for n in spec.non_key],
+        *(["`__win`", "`__key_lo` AS `__raw_key`"] if keep_order else [f"`__win`.`{n}` AS `{n}`" for n in spec.non_key]),
     )
 
 
