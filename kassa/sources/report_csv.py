@@ -1,10 +1,7 @@
 """Form 101 as comma-separated text: export for hand-off, import into the copy table.
 
-Export writes the report table with a header of its 18 column names, quoting
-only where needed, NULL as an empty unquoted field and every value as its
-plain text (decimals at full scale, dates as ``YYYY-MM-DD``). Values are not
-trimmed. Import binds fields by position, types them as the report columns
-and replaces the copy table only when every line loads.
+A report has a line per ledger account at most, so it is written as one file with
+one header. Otherwise the rules are those of every table's text.
 """
 
 from __future__ import annotations
@@ -15,125 +12,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kassa.sources.warehouse import LogEntry, Warehouse, count_while_writing, now
+from kassa.sources.table_csv import READ_OPTIONS, import_table, logged, write_csv
+from kassa.sources.warehouse import LogEntry, Warehouse, count_while_writing
 from kassa.tables import REPORT_SCHEMA, REPORT_TEXT_LIMITS
 
 REPORT_TABLE = "dm_f101_round_f"
 COPY_TABLE = "dm_f101_round_f_v2"
 
-# Text options shared by export and import: comma separator, double quotes,
-# NULL as an empty unquoted field, an empty quoted field as '', no trimming.
-CSV_OPTIONS = {
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "\u0001",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
-_CORRUPT = "_corrupt_record"
-
-
-def as_text(df: DataFrame) -> DataFrame:
-    """Every report column as its plain text; decimals keep their scale.
-
-    A decimal cast to text is in plain notation at its full scale
-    (``0.0000``, never ``0E-4``); dates are ``YYYY-MM-DD``.
-    """
-    cols = []
-    for f in REPORT_SCHEMA.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.DateType):
-            c = F.date_format(c, "yyyy-MM-dd")
-        cols.append(c.cast("string").alias(f.name))
-    return df.select(*cols)
-
 
 def write_report_csv(rows: DataFrame, path: str) -> None:
-    """Write report rows as CSV text with a header into the folder ``path``.
-
-    Null values are written as an empty unquoted field; an empty string is
-    written quoted, so the two stay apart on import.
-    """
-    # A report has a line per ledger account at most, so one file holds it, with one header.
-    (as_text(rows).coalesce(1).write.mode("errorifexists")
-        .options(header="true", sep=",", quote='"', escape='"', nullValue="",
-                 emptyValue='""', ignoreLeadingWhiteSpace="false",
-                 ignoreTrailingWhiteSpace="false", encoding="UTF-8")
-        .csv(path))
+    """Write report rows as one text file with a header into the folder ``path``."""
+    write_csv(rows.select(*REPORT_SCHEMA.names).coalesce(1), path)
 
 
 def read_report_text(spark: SparkSession, path: str) -> DataFrame:
-    """The exported CSV read back as text, one string column per report column."""
-    schema = T.StructType([T.StructField(f.name, T.StringType()) for f in REPORT_SCHEMA.fields])
-    return (spark.read.schema(schema).options(header="true", mode="FAILFAST", **CSV_OPTIONS)
-            .csv(path))
+    """The exported file read back as text, one string column per report column."""
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in REPORT_SCHEMA.names])
+    return spark.read.schema(schema).options(mode="FAILFAST", **READ_OPTIONS).csv(path)
 
 
 def export_report(wh: Warehouse, path: str, table: str = REPORT_TABLE) -> LogEntry:
     """Export a report table to ``path`` and log the attempt with its row count."""
-    start = now()
-    try:
-        rows, obs = count_while_writing(wh.table("dm", table))
+    def step() -> int:
+        rows, counted = count_while_writing(wh.table("dm", table))
         write_report_csv(rows, path)
-        entry = LogEntry(f"dm.{table}", start, now(), "Export to csv finished", path,
-                         int(obs.get["rows"]))
-    except Exception as exc:
-        entry = LogEntry(f"dm.{table}", start, now(), "Export to csv failed", path, None,
-                         str(exc).strip() or type(exc).__name__)
-    wh.log([entry])
-    return entry
+        return int(counted.get["rows"])
 
+    return logged(wh, f"dm.{table}", "Export to csv", path, step)
 
-def parse_report_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed report rows from a CSV file or folder, fields bound by position.
 
-    The header line is skipped. A line without exactly 18 fields, a value
-    that does not cast (ANSI), an over-long text or a decimal with too many
-    digits makes the result fail when it is computed.
-    """
-    text_schema = T.StructType(
-        [T.StructField(f"c{i}", T.StringType()) for i in range(len(REPORT_SCHEMA.fields))]
-        + [T.StructField(_CORRUPT, T.StringType())])
-    raw = (spark.read.schema(text_schema)
-           .options(header="true", mode="PERMISSIVE", columnNameOfCorruptRecord=_CORRUPT,
-                    enforceSchema="true", **CSV_OPTIONS)
-           .csv(path))
-    bad_line = F.raise_error(F.concat(F.lit("malformed report line: "), F.col(_CORRUPT)))
-    cols = []
-    for i, f in enumerate(REPORT_SCHEMA.fields):
-        text = F.col(f"c{i}")
-        if f.name in REPORT_TEXT_LIMITS:
-            limit = REPORT_TEXT_LIMITS[f.name]
-            too_long = F.raise_error(F.concat(F.lit(f"{f.name} longer than {limit}: "), text))
-            value = F.when(F.length(text) > limit, too_long).otherwise(text)
-        else:
-            value = text.cast(f.dataType)
-        if i == 0:
-            value = F.when(F.col(_CORRUPT).isNotNull(), bad_line).otherwise(value)
-        cols.append(value.cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
-
-
-def import_report(wh: Warehouse, path: str, table: str = COPY_TABLE,
-                  append: bool = False) -> LogEntry:
-    """Load the typed rows of a CSV file into the copy table, all or nothing.
-
-    The rows replace the table's, or with ``append`` are added to them.
-    """
-    start = now()
-    try:
-        rows, obs = count_while_writing(parse_report_csv(wh.spark, path))
-        (wh.append if append else wh.publish)("dm", table, rows)
-        entry = LogEntry(f"dm.{table}", start, now(), "Import from csv finished", path,
-                         int(obs.get["rows"]))
-    except Exception as exc:
-        entry = LogEntry(f"dm.{table}", start, now(), "Import from csv failed", path, None,
-                         str(exc).strip() or type(exc).__name__)
-    wh.log([entry])
-    return entry
+def import_report(wh: Warehouse, path: str, table: str = COPY_TABLE, append: bool = False) -> LogEntry:
+    """Load a report file into the copy table, all or nothing; with ``append`` its rows stay."""
+    return import_table(wh, "dm", table, path, append, REPORT_TEXT_LIMITS)
 
 
 def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
