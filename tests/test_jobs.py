@@ -85,6 +85,41 @@ def test_file_staging_binds_by_name_and_isolates_bad_files(spark, small_dir):
     assert rows["2"].batch_no == 3
 
 
+NAMES = ["my feed.csv", "100% done.csv", "лист [1].csv", "a+b.csv", "{x}*.csv"]
+
+
+@pytest.mark.parametrize("reload", [False, True])
+def test_files_of_any_name_are_staged(spark, reload):
+    wh = open_warehouse(spark, "test")
+    root = tempfile.mkdtemp(prefix="feeds with space-")
+    os.makedirs(os.path.join(root, "batch_no=3"))
+    for i, name in enumerate(NAMES):
+        with open(os.path.join(root, "batch_no=3", name), "w", encoding="utf-8") as f:
+            f.write(f"\ufeff;CURRENCY_RK\r\n{i};7\r\n\r\n;CURRENCY_RK\r\n")
+    # Made up for the test: files without rows and without even a header.
+    for name, text in (("header.csv", ";CURRENCY_RK\n"), ("nothing.csv", "")):
+        if not reload or text:
+            with open(os.path.join(root, "batch_no=3", name), "w", encoding="utf-8") as f:
+                f.write(text)
+    entries = {os.path.basename(e.file_path): e.rows_count for e in stage_files(wh, CURRENCIES, root, reload=reload)}
+    assert entries == dict.fromkeys(NAMES, 2) | {"header.csv": 0} | ({} if reload else {"nothing.csv": None})
+    staged = wh.table("source", CURRENCIES.name).collect()
+    assert sorted(r.id for r in staged if r.id) == [str(i) for i in range(len(NAMES))]
+    assert len(staged) == 2 * len(NAMES) and {r.batch_no for r in staged} == {3}
+
+
+def test_transcoding_goes_by_name(spark):
+    root = tempfile.mkdtemp(prefix="cp866-")
+    os.makedirs(f"{root}/in")
+    # Made up for the test: two files with their columns in different order.
+    for name, text in (("a b.csv", "CODE;NAME\n840;доллар\n"), ("b.csv", "NAME;CODE;MORE\nевро;978;x\n")):
+        with open(f"{root}/in/{name}", "w", encoding="cp866") as f:
+            f.write(text)
+    transcode(spark, f"{root}/in", f"{root}/out", "CP866")
+    rows = spark.read.options(header="true", sep=";").csv(f"{root}/out")
+    assert {(r.CODE, r.NAME, r.MORE) for r in rows.collect()} == {("840", "доллар", None), ("978", "евро", "x")}
+
+
 def test_cp866_transcode_keeps_text(spark, small_dir):
     root = tempfile.mkdtemp(prefix="cp866-")
     raw = read_raw(spark, small_dir, CURRENCIES)
