@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kassa.config import configure, new_namespace, new_warehouse_root
 from kassa.operators.cleanse import clean_feed, upsert_by_key
 from kassa.sources.feeds import read_raw
+from kassa.sources.files import claim, names_in
 from kassa.sources.warehouse import LogEntry, Warehouse, count_while_writing, now
 from kassa.tables import FEEDS, LOAD_ORDER, FeedSpec
 
@@ -149,6 +150,34 @@ def load_warehouse(wh: Warehouse, raw: dict[str, DataFrame],
     return entries
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A text that is equal for equal rows, in whatever order and however often they are read."""
+    first, second = (F.xxhash64(F.lit(seed), *rows.columns).cast("decimal(38,0)") for seed in (1, 2))
+    return "-".join(str(value or 0) for value in rows.agg(F.count("*"), F.sum(first), F.sum(second)).first())
+
+
+def load_changed_feeds(wh: Warehouse, raw: dict[str, DataFrame]) -> list[LogEntry]:
+    """Reload the feeds whose rows differ from those loaded last, and upsert them.
+
+    A feed counts as loaded once its detail load has finished, so after a stop or a
+    failure the same call goes on with the rest. Returns the steps taken.
+    """
+    def load(name: str) -> list[LogEntry]:
+        folder = f"{wh.root}/loaded/{name}"
+        done, now_at = names_in(wh.spark, folder), fingerprint(raw[name])
+        if done and done[-1].partition("_")[2] == now_at:
+            return []
+        entries = [stage_rows(wh, FEEDS[name], raw[name], reload=True)]
+        if entries[0].error_message is None:
+            entries.append(run_detail_load(wh, FEEDS[name]))
+        if entries[-1].error_message is None:
+            claim(wh.spark, f"{folder}/{len(done):010d}_{now_at}")
+        return entries
+
+    with ThreadPoolExecutor(max_workers=len(raw)) as pool:
+        return [entry for entries in pool.map(load, raw) for entry in entries]
+
+
 def raw_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {name: read_raw(spark, source_dir, spec) for name, spec in FEEDS.items()}
 

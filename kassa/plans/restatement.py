@@ -15,18 +15,17 @@ from kassa.operators.report import DEFAULT
 from kassa.operators.report import trial_balance as group_report
 from kassa.plans.close import month_bounds
 from kassa.plans.marts import HALF_YEAR, MONTH_ENDS, lines_for, turnover_for
+from kassa.plans.staging import FIRST_BATCH_DAY
 from kassa.sources.feeds import Detail, read_raw
 from kassa.tables import FEEDS, POSTINGS
 
-# The business date of the first delivery; one follows each day.
-FIRST_DELIVERY = dt.date(2024, 1, 1)
 LINE = ("dt", "plan", "num_sc", "a_p")
 TOTALS = ("vitg", "oitga", "oitgp", "iitg")
 
 
 def delivery_of(day: dt.date) -> int:
     """The delivery that carries a business date."""
-    return (day - FIRST_DELIVERY).days + 1
+    return (day - FIRST_BATCH_DAY).days + 1
 
 
 def posting_revision_history(spark: SparkSession, source_dir: str) -> DataFrame:

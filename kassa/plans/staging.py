@@ -9,6 +9,7 @@ re-sends of one key, not by the feed size.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,7 +23,9 @@ from kassa.operators.cleanse import (
     types_ok,
 )
 from kassa.operators.temporal import side_by_side
+from kassa.plans.loading import open_warehouse
 from kassa.sources.feeds import read_raw
+from kassa.sources.warehouse import Warehouse
 from kassa.tables import FEEDS, LOAD_ORDER, POSTINGS, FeedSpec
 
 # Business date of batch 1; batch k carries the day FIRST_BATCH_DAY + k - 1.
@@ -151,8 +154,33 @@ def staging_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+class BrokenRules(Exception):
+    """A written table breaks its rules and is not published."""
+
+
+def publish_if_valid(wh: Warehouse, spec: FeedSpec, rows: DataFrame) -> list[tuple[str, str, int]]:
+    """Write a detail table and publish it only if no written row breaks a rule; returns each rule's violations."""
+    found = []
+
+    def check(location: str) -> None:
+        found.extend(map(tuple, constraint_violations(wh.spark.read.parquet(location), spec).collect()))
+        if any(violations for _, _, violations in found):
+            raise BrokenRules(f"{spec.name}: {found}")
+
+    try:
+        wh.publish("ds", spec.name, rows, check)
+    except BrokenRules:
+        pass
+    return found
+
+
 def detail_constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Key, not-null and length rule violations of the six detail tables."""
-    parts = [constraint_violations(clean_feed(read_raw(spark, source_dir, FEEDS[n]), FEEDS[n]),
-                                   FEEDS[n]) for n in LOAD_ORDER]
-    return reduce(DataFrame.unionByName, parts)
+    """Key, not-null and length rule violations of the six detail tables, counted before each is published."""
+    wh = open_warehouse(spark, "checked", tuple(("ds", name) for name in LOAD_ORDER))
+
+    def load(name: str) -> list[tuple[str, str, int]]:
+        return publish_if_valid(wh, FEEDS[name], clean_feed(read_raw(spark, source_dir, FEEDS[name]), FEEDS[name]))
+
+    with ThreadPoolExecutor(max_workers=len(LOAD_ORDER)) as pool:
+        rows = [row for found in pool.map(load, LOAD_ORDER) for row in found]
+    return spark.createDataFrame(rows, "table_name string, rule string, violations bigint")

@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+import re
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+LOCAL = r"^file:/+"
+
+
+def norm_path(path: str) -> str:
+    """One spelling for a local file, with or without its scheme; other URIs stay whole."""
+    return re.sub(LOCAL, "/", path)
+
+
 def file_system(spark: SparkSession, path: str):
     """Hadoop's path object for ``path``, and the file system it lies in."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -37,3 +48,15 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if fs.exists(at) or not fs.rename(unfinished, at):
         raise FileExistsError(f"{path} exists already")
+
+
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it exists, so that of several jobs only one gets it."""
+    at, fs = file_system(spark, path)
+    try:
+        fs.create(at, False).close()
+    except Py4JJavaError as exc:
+        if fs.exists(at):
+            return False
+        raise exc
+    return True

@@ -8,8 +8,8 @@ Replacing a table's rows is all-or-nothing: the new rows are written to a
 fresh version directory while readers still see the old one, and only a
 complete write is published by repointing the table (``ALTER TABLE ... SET
 LOCATION``). A failed or interrupted write leaves the table as it was, so a
-load can simply be rerun. Old version directories are left in place for
-time travel and audit; nothing here deletes data.
+load can simply be rerun. Old version directories stay, as readers may still
+use them, until ``remove_old_versions`` is called.
 """
 
 from __future__ import annotations
@@ -24,9 +24,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kassa.sources.files import claim, file_system, names_in, norm_path
 from kassa.tables import FEEDS, LOG_SCHEMA, REPORT_SCHEMA, TURNOVER_SCHEMA
 
 LAYERS = ("source", "ds", "dm", "logs")
+# Log ids that a writer claims at a time.
+LOG_IDS = 1_000_000
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -76,6 +79,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.namespace = namespace
         self._next_log_id: int | None = None
+        self._made: dict[tuple[str, str], list[str]] = {}
         # Steps may run in parallel threads; audit rows are appended one
         # write at a time so their ids stay unique and appends never overlap.
         self._log_lock = threading.Lock()
@@ -140,12 +144,29 @@ class Warehouse:
         location = self._new_location(layer, name)
         rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
             .write.mode("errorifexists").parquet(location)
+        self._made.setdefault((layer, name), []).append(location)
         if check is not None:
             check(location)
         self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} SET LOCATION '{location}'")
         self.spark.catalog.refreshTable(self.qualified(layer, name))
         return location
 
+    def remove_old_versions(self, layer: str, name: str, keep: int = 1) -> int:
+        """Delete versions of a table that this object wrote, but for the current one and the last ``keep`` before it.
+
+        Readers that started longer ago lose their files. Versions that other jobs
+        wrote stay. Returns the number deleted.
+        """
+        current = norm_path(self.location(layer, name))
+        made = self._made.get((layer, name), [])
+        older = [location for location in made if norm_path(location) != current]
+        gone = older[:max(len(older) - keep, 0)]
+        for location in gone:
+            path, fs = file_system(self.spark, location)
+            fs.delete(path, True)
+        self._made[(layer, name)] = [location for location in made if location not in gone]
+        return len(gone)
+
     def append(self, layer: str, name: str, rows: DataFrame) -> None:
         """Append rows to a table, matching columns by name (mart fill)."""
         schema = table_schemas()[(layer, name)]
@@ -155,7 +176,7 @@ class Warehouse:
 
     # -- audit log -----------------------------------------------------------------
     def log(self, entries: Iterable[LogEntry]) -> None:
-        """Append audit rows in one write; ids continue the table's sequence."""
+        """Append audit rows in one write; ids ascend, and no other writer gets the same."""
         entries = list(entries)
         if not entries:
             return
@@ -163,16 +184,24 @@ class Warehouse:
             self._append_log(entries)
 
     def _append_log(self, entries: list[LogEntry]) -> None:
-        if self._next_log_id is None:
-            top = self.table("logs", "logs").agg(F.max("id")).first()[0]
-            self._next_log_id = (top or 0) + 1
         rows = []
         for e in entries:
+            if self._next_log_id is None or self._next_log_id % LOG_IDS == 0:
+                self._next_log_id = self._claimed_ids()
             rows.append((self._next_log_id, e.table_name, e.start_time, e.end_time,
                          e.status, e.file_path, e.rows_count, e.error_message))
             self._next_log_id += 1
         self.append("logs", "logs", self.spark.createDataFrame(rows, LOG_SCHEMA))
 
+    def _claimed_ids(self) -> int:
+        """The first of the next ``LOG_IDS`` ids that no writer has claimed."""
+        folder = f"{self.root}/log_ids"
+        taken = [int(name) for name in names_in(self.spark, folder) if name.isdigit()]
+        number = max(taken, default=-1) + 1
+        while not claim(self.spark, f"{folder}/{number:010d}"):
+            number += 1
+        return number * LOG_IDS + 1
+
     def logs(self) -> DataFrame:
         return self.table("logs", "logs")
 
