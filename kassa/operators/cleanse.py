@@ -156,6 +156,13 @@ def clean_feed(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     return type_detail(choose_latest(require_not_null(raw, spec), spec), spec)
 
 
+def clean_feed_with_origin(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The rows of ``clean_feed``, each with the ``id`` and ``batch_no`` of the raw row it was kept from."""
+    chosen = choose_latest(require_not_null(raw, spec), spec, keep_order=True)
+    values = [F.col(f"__win.{c}").alias(c) for c in ("id", "batch_no", *spec.non_key)]
+    return type_detail(chosen.select(*spec.key, *values), spec, keep=("id", "batch_no"))
+
+
 def upsert_by_key(old: DataFrame, new: DataFrame, spec: FeedSpec,
                   flag: str | None = None) -> DataFrame:
     """Insert new keys, overwrite existing ones, keep all other rows.

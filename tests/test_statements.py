@@ -5,15 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections import Counter, defaultdict
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
 from helpers import canonical, duck
-from kassa.operators.history import held_after
-from kassa.operators.history import held_rows
+from kassa.operators.history import held_after, held_rows
 from kassa.plans import reference_sql as sql
-from kassa.plans import restatement, statements
+from kassa.plans import repair, restatement, statements
 from kassa.tables import CURRENCIES, FEEDS, POSTINGS
 
 ZERO = Decimal(0)
@@ -119,6 +118,48 @@ def test_ledger_correspondence_matrix(spark, folder, loaded):
     assert canonical(statements.ledger_correspondence_matrix(spark, folder).collect()) == canonical(expected)
 
 
+def test_version_history_repair(spark, folder, loaded):
+    def repaired(versions: list[tuple]) -> list[tuple]:
+        """Versions as (start, end, value): each ends the day before the next."""
+        ends = [later[0] - dt.timedelta(days=1) for later in versions[1:]] + [versions[-1][1] or dt.date.max]
+        return [(start, end, value) for (start, _, value), end in zip(versions, ends)]
+
+    accounts = {account: [(v[0], v[1], v[4]) for v in versions] for account, versions in loaded.versions.items() if versions}
+    rates = defaultdict(list)
+    for start, end, currency, rate in loaded.rates:
+        rates[currency].append((start, end, rate))
+    sums = defaultdict(lambda: [ZERO] * 4)
+    for i, (by_account, by_currency) in enumerate((
+            (accounts, rates), *[({k: repaired(v) for k, v in accounts.items()}, {k: repaired(v) for k, v in rates.items()})])):
+        for day, account, side, _, amount in loaded.legs():
+            for a, b, currency in by_account.get(account, []):
+                if a <= day and b is not None and day <= b:
+                    valid = [rate for start, end, rate in by_currency.get(currency, []) if start <= day and end is not None and day <= end]
+                    for rate in valid or [None]:
+                        sums[day.replace(day=1), account][i + 2 * (side == "credit")] += amount * (1 if rate is None else rate)
+    expected = [(*key, *row) for key, row in sums.items() if row[0] != row[1] or row[2] != row[3]]
+    assert canonical(repair.version_history_repair(spark, folder).collect()) == canonical(expected)
+
+
+def test_drilldown_adds_up_to_the_report(spark, folder):
+    rows = statements.trial_balance_drilldown(spark, folder).collect()
+    found = defaultdict(lambda: {"opening": [], "debet": [], "credit": []})
+    for row in rows:
+        found[row["plan"], row["num_sc"], row["char_type"]][row["item"]].append(row["rub"])
+
+    def thousands(values: list, missing) -> Decimal | None:
+        known = [value for value in values if value is not None]
+        return (sum(known) / 1000).quantize(Decimal("0.0001"), ROUND_HALF_UP) if known else missing
+
+    expected = Counter((plan, num_sc, "1" if char_type == "A" else "2", thousands(items["opening"], None), thousands(items["debet"], ZERO),
+                        thousands(items["credit"], ZERO)) for (plan, num_sc, char_type), items in found.items())
+    report = duck(folder).sql(f"SELECT plan, num_sc, a_p, vitg, oitga, oitgp FROM ({sql.TRIAL_BALANCE_SQL})").fetchall()
+    # A line of accounts without a balance and without postings has nothing behind it.
+    assert expected == Counter(row for row in report if row[3] is not None or row[4] or row[5] or row in expected)
+    feeds = {name: Counter(duck(folder).sql(f"SELECT id, batch_no FROM {name}").fetchall()) for name in ("ft_posting_f", "ft_balance_f")}
+    assert all(feeds["ft_balance_f" if row["item"] == "opening" else "ft_posting_f"][row["id"], row["batch_no"]] for row in rows)
+
+
 def loaded_up_to(folder: str, batch: int):
     con = duck(folder)
     for name in FEEDS:
