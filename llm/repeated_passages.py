@@ -320,8 +320,11 @@ def _without(docs: DataFrame, found: DataFrame, length: int, id_column: str, tex
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each text of ``documents`` is repeated, and a digest of the rest."""
+    """How much of each text of ``documents`` is repeated, the ``text`` that is left and a digest of its bytes.
+
+    Where a passage ended inside a character, ``text`` has a replacement character.
+    """
     left = without_repeated_passages(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["last"] - span["first"])
     return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
-                       F.sha2("kept_bytes", 256).alias("kept_sha256"))
+                       F.sha2("kept_bytes", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("text"))
