@@ -2,19 +2,21 @@
 
 Every text becomes the set of its word shingles and a MinHash signature.
 Texts with the same set form one class, which its smallest id stands for.
-Representatives are posted under each (coordinate, value) pair of a *prefix*
-of the signature: two signatures that agree in at least ``matches`` of
-``COORDINATES`` places agree somewhere in any ``COORDINATES - matches + 1`` of
-them, so the other coordinates are *skipped* when posting and only compared for
-pairs that met. Within a posting the documents are ordered by how common their
+Representatives are posted under the (coordinate, value) pairs of a *prefix* of the
+signature, the rarest in the corpus first: two signatures that agree in at least
+``matches`` of ``COORDINATES`` places have one of their ``COORDINATES - matches + 1``
+rarest pairs in common, so the others are *skipped* when posting and only compared
+for pairs that met. What very many documents share, such as a common passage, is
+thus posted only by documents that consist of little else. Within a posting the documents are ordered by how common their
 coordinates are; each meets the first, which is the most typical copy, and the
 few before it, so a group of thousands of copies costs a few pairs a document.
 Pairs that agree often enough are then confirmed on their full shingle sets,
 and confirmed links are joined into components.
 
 What larger postings leave uncompared is compared afterwards, but only between
-documents of different components. A posting is cut into parts, and every two parts
-are a block of bounded size, so that many tasks share a large posting.
+documents of different components. A posting is cut into parts of bounded size.
+Every document stays in its part, and those outside the posting's largest component
+visit all parts, so many tasks share a large posting.
 """
 
 from __future__ import annotations
@@ -36,9 +38,11 @@ COORDINATES = 64
 MISS = 1e-4
 # Documents before it in a posting that a document is compared with, besides the first.
 NEIGHBOURS = 4
-# Documents in each of the two parts of a posting that are compared as one block, about.
+# Documents in each part of a posting, about.
 PART = 500
 
+BLOCK = ("place", "value", "part")
+
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -110,25 +114,20 @@ def _similar(size: int, percent: int):
 
 
 def _agreeing_apart(matches: int):
-    """Pairs of a block in different components that agree in ``matches`` places, this posting's being the first."""
+    """Pairs of a part's documents and its visitors in different components that agree in ``matches`` places."""
     def run(key: tuple, rows: pa.Table) -> pa.Table:
-        place, _, one, two = (x.as_py() for x in key)
-        ids, component, part = (rows.column(name).to_numpy() for name in ("id", "component", "part"))
+        ids, component, main = (rows.column(name).to_numpy() for name in ("id", "component", "main"))
+        visits = rows.column("visits").to_numpy()
         values = rows.column("signature").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
-        left, right = np.flatnonzero(part == one), np.flatnonzero(part == two)
-        others, found = values[right], []
-        for i in left:
-            apart = component[right] != component[i]
-            if one == two:
-                apart &= right > i
-            at = np.flatnonzero(apart)
-            equal = others[at] == values[i]
-            at = at[(equal.sum(1) >= matches) & ~equal[:, :place].any(1)]
-            found.append(np.stack((np.full(len(at), ids[i]), ids[right[at]])))
-        a, b = np.concatenate(found, 1) if found else np.zeros((2, 0), np.int64)
-        return pa.table([pa.array(np.full(len(a), x), kind) for x, kind in zip(
-            (place, key[1].as_py(), one, two), (pa.int32(), pa.int32(), pa.int64(), pa.int64()))] + [pa.array(a), pa.array(b)],
-            ["place", "value", "one", "two", "a", "b"])
+        home, found = np.flatnonzero(~visits), [np.zeros((2, 0), np.int64)]
+        for j in np.flatnonzero(visits):
+            # Two visitors meet in both of their parts; one meeting is enough.
+            at = home[(component[home] != component[j]) & ((component[home] == main[home]) | (ids[home] < ids[j]))]
+            at = at[(values[at] == values[j]).sum(1) >= matches]
+            found.append(np.stack((ids[at], np.full(len(at), ids[j]))))
+        a, b = np.concatenate(found, 1)
+        return pa.table([*[pa.array(np.full(len(a), x.as_py()), kind) for x, kind in zip(key, (pa.int32(), pa.int32(), pa.int64()))],
+                         pa.array(a), pa.array(b)], [*BLOCK, "a", "b"])
     return run
 
 
@@ -168,22 +167,36 @@ def _links_apart(postings: DataFrame, found: DataFrame, signatures: DataFrame, t
     """Links between different components of ``found`` in postings too large for the neighbours to cover."""
     large = postings.where(F.col("size") > NEIGHBOURS + 2).join(found, "id", "left").select(
         "place", "value", "size", "id", F.coalesce("component_id", "id").alias("component"))
-    mixed = large.groupBy("place", "value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low < high").select("place", "value")
+    members = large.groupBy("place", "value", "component").agg(F.count("*").alias("n"))
+    mixed = members.groupBy("place", "value").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("n")).where(
+        "n > 1").drop("n")
     parts = F.ceil(F.col("size") / PART)
-    cut = large.join(mixed, ["place", "value"]).withColumn("part", F.pmod(F.xxhash64("id"), parts)).select(
-        "place", "value", "id", "component", "part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
-    blocks = cut.select("place", "value", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"),
-                        "id", "component", "part").join(signatures, "id")
-    block = ["place", "value", "one", "two"]
-    pairs = stored(blocks.groupBy(*block).applyInArrow(
-        _agreeing_apart(matches), "place int, value int, one long, two long, a long, b long"), "pairs")
-    needed = pairs.select(*block, F.explode(F.array("a", "b")).alias("id")).distinct().join(texts, "id").select(
-        *block, "id", "text").toDF(*block, "id", "text")
-    return stored(pairs.groupBy(*block).cogroup(needed.groupBy(*block)).applyInArrow(
+    placed = large.join(mixed, ["place", "value"]).withColumn("part", F.pmod(F.xxhash64("id"), parts))
+    every = F.when(F.col("component") != F.col("main"), F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array().cast("array<long>"))
+    stops = F.concat(F.array(F.struct(F.col("part"), F.lit(False).alias("visits"))),
+                     F.transform(every, lambda part: F.struct(part.alias("part"), F.lit(True).alias("visits"))))
+    blocks = placed.select("place", "value", "id", "component", "main", F.inline(stops)).join(signatures, "id")
+    pairs = stored(blocks.groupBy(*BLOCK).applyInArrow(_agreeing_apart(matches), "place int, value int, part long, a long, b long"), "pairs")
+    needed = pairs.select(*BLOCK, F.explode(F.array("a", "b")).alias("id")).distinct().join(texts, "id").select(
+        *BLOCK, "id", "text").toDF(*BLOCK, "id", "text")
+    return stored(pairs.groupBy(*BLOCK).cogroup(needed.groupBy(*BLOCK)).applyInArrow(
         _similar_in_block(size, percent), "a long, b long"), "links")
 
 
+def _postings(signatures: DataFrame, prefix: int) -> DataFrame:
+    """Each document under its ``prefix`` rarest pairs of coordinate and value, but for those that it alone has or posts.
+
+    A document with a prefix of such pairs of its own has no near duplicate and no posting.
+    """
+    pairs = signatures.select("id", F.posexplode("signature").alias("place", "value"))
+    sizes = pairs.groupBy("place", "value").agg(F.count("*").alias("size")).where("size > 1")
+    known = pairs.join(sizes, ["place", "value"]).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("size", "place", "value"))).alias("pairs"))
+    left = F.size("pairs") - (COORDINATES - prefix)
+    posted = known.where(left > 0).select("id", F.inline(F.slice("pairs", F.lit(1), left))).drop("size")
+    posted = stored(posted, "posted")
+    return posted.join(posted.groupBy("place", "value").agg(F.count("*").alias("size")).where("size > 1"), ["place", "value"])
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of ``percent``.
@@ -209,9 +222,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     matches = match_threshold(percent)
     prefix = COORDINATES - matches + 1
-    posted = typical.select("id", F.posexplode(F.slice("signature", 1, prefix)).alias("place", "value"))
-    sizes = posted.groupBy("place", "value").agg(F.count("*").alias("size")).where("size > 1")
-    shared = stored(posted.join(sizes, ["place", "value"]), "postings")
+    shared = stored(_postings(typical.select("id", "signature"), prefix), "postings")
     common = shared.groupBy("id").agg(F.sum(F.log2("size")).alias("common"))
     posting = Window.partitionBy("place", "value").orderBy(F.desc("common"), "id")
     met = shared.join(common, "id").select("id", F.array_distinct(F.array(
