@@ -25,11 +25,18 @@ LEAST_LANGUAGE_SCORE = 0.2
 PASSAGE_WORDS = 51
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The columns under names that no operator gives its results, and these names by the columns' own."""
+    names = {name: f"column_{i}" for i, name in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters or of no known language; name the language where it is missing."""
-    named = identify_language(docs, language_profiles(docs), keep=docs.columns)
+    rows, names = _numbered(docs)
+    named = identify_language(rows, language_profiles(docs), keep=rows.columns, text_column=names["text"])
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return named.where(known).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    return named.where(known).withColumn(names["lang"], F.coalesce(names["lang"], "lang_pred")).select(*rows.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,13 +47,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages of over 50 words that occur more than once out of the texts; drop texts with nothing left."""
-    others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    left = without_repeated_words(docs, PASSAGE_WORDS, keep=others)
-    text = F.col("kept_bytes").cast("string")
-    # A span may end inside a character, which leaves a replacement character.
-    whole = F.replace(F.make_valid_utf8(text), F.lit("�"), F.lit(""))
-    return left.withColumn("text", F.when(F.size("spans") > 0, whole).otherwise(text)).where(F.trim("text") != "").withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    rows, names = _numbered(docs)
+    key, text = names["doc_id"], names["text"]
+    left = without_repeated_words(rows, PASSAGE_WORDS, key, text, keep=[name for name in rows.columns if name not in (key, text)])
+    # Passages end where words do, so no character is cut.
+    kept = left.withColumn(text, F.col("kept_bytes").cast("string")).where(F.trim(text) != "")
+    return kept.withColumn(names["n_chars"], F.length(text).cast(docs.schema["n_chars"].dataType)).select(*rows.columns).toDF(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
