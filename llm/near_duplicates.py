@@ -114,16 +114,22 @@ def _similar(size: int, percent: int):
 
 
 def _agreeing_apart(matches: int):
-    """Pairs of a part's documents and its visitors in different components that agree in ``matches`` places."""
+    """Pairs of a part's documents and its visitors in different components that agree in ``matches`` places.
+
+    ``posted`` has a bit for each place under which a document is posted. Of the postings
+    that a pair shares, only the one of the first place gives it.
+    """
     def run(key: tuple, rows: pa.Table) -> pa.Table:
         ids, component, main = (rows.column(name).to_numpy() for name in ("id", "component", "main"))
-        visits = rows.column("visits").to_numpy()
+        visits, place = rows.column("visits").to_numpy(), key[0].as_py()
+        earlier = rows.column("posted").to_numpy()[:, None] >> np.arange(place) & 1 > 0
         values = rows.column("signature").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
         home, found = np.flatnonzero(~visits), [np.zeros((2, 0), np.int64)]
         for j in np.flatnonzero(visits):
             # Two visitors meet in both of their parts; one meeting is enough.
             at = home[(component[home] != component[j]) & ((component[home] == main[home]) | (ids[home] < ids[j]))]
-            at = at[(values[at] == values[j]).sum(1) >= matches]
+            equal = values[at] == values[j]
+            at = at[(equal.sum(1) >= matches) & ~(equal[:, :place] & earlier[at] & earlier[j]).any(1)]
             found.append(np.stack((ids[at], np.full(len(at), ids[j]))))
         a, b = np.concatenate(found, 1)
         return pa.table([*[pa.array(np.full(len(a), x.as_py()), kind) for x, kind in zip(key, (pa.int32(), pa.int32(), pa.int64()))],
@@ -175,7 +181,8 @@ def _links_apart(postings: DataFrame, found: DataFrame, signatures: DataFrame, t
     every = F.when(F.col("component") != F.col("main"), F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array().cast("array<long>"))
     stops = F.concat(F.array(F.struct(F.col("part"), F.lit(False).alias("visits"))),
                      F.transform(every, lambda part: F.struct(part.alias("part"), F.lit(True).alias("visits"))))
-    blocks = placed.select("place", "value", "id", "component", "main", F.inline(stops)).join(signatures, "id")
+    posted = postings.groupBy("id").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("posted"))
+    blocks = placed.select("place", "value", "id", "component", "main", F.inline(stops)).join(signatures.join(posted, "id"), "id")
     pairs = stored(blocks.groupBy(*BLOCK).applyInArrow(_agreeing_apart(matches), "place int, value int, part long, a long, b long"), "pairs")
     needed = pairs.select(*BLOCK, F.explode(F.array("a", "b")).alias("id")).distinct().join(texts, "id").select(
         *BLOCK, "id", "text").toDF(*BLOCK, "id", "text")
