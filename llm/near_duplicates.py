@@ -113,64 +113,68 @@ def _similar(size: int, percent: int):
     return run
 
 
-def _agreeing_apart(matches: int):
-    """Pairs of a part's documents and its visitors in different components that agree in ``matches`` places.
+def _lookalikes(place: int, rows: pa.Table, matches: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each visitor of a part, with the part's documents of other components that agree with it in ``matches`` places.
 
     ``posted`` has a bit for each place under which a document is posted. Of the postings
     that a pair shares, only the one of the first place gives it.
     """
+    ids, component, main = (rows.column(name).to_numpy() for name in ("id", "component", "main"))
+    visits = rows.column("visits").to_numpy()
+    earlier = rows.column("posted").to_numpy()[:, None] >> np.arange(place) & 1 > 0
+    values = rows.column("signature").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+    home = np.flatnonzero(~visits)
+    for j in np.flatnonzero(visits):
+        # Two visitors meet in both of their parts; one meeting is enough.
+        at = home[(component[home] != component[j]) & ((component[home] == main[home]) | (ids[home] < ids[j]))]
+        equal = values[at] == values[j]
+        at = at[(equal.sum(1) >= matches) & ~(equal[:, :place] & earlier[at] & earlier[j]).any(1)]
+        if len(at):
+            yield j, at
+
+
+def _with_lookalikes(matches: int):
+    """Keep the rows of a part that look like a document of another component."""
     def run(key: tuple, rows: pa.Table) -> pa.Table:
-        ids, component, main = (rows.column(name).to_numpy() for name in ("id", "component", "main"))
-        visits, place = rows.column("visits").to_numpy(), key[0].as_py()
-        earlier = rows.column("posted").to_numpy()[:, None] >> np.arange(place) & 1 > 0
-        values = rows.column("signature").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
-        home, found = np.flatnonzero(~visits), [np.zeros((2, 0), np.int64)]
-        for j in np.flatnonzero(visits):
-            # Two visitors meet in both of their parts; one meeting is enough.
-            at = home[(component[home] != component[j]) & ((component[home] == main[home]) | (ids[home] < ids[j]))]
-            equal = values[at] == values[j]
-            at = at[(equal.sum(1) >= matches) & ~(equal[:, :place] & earlier[at] & earlier[j]).any(1)]
-            found.append(np.stack((ids[at], np.full(len(at), ids[j]))))
-        a, b = np.concatenate(found, 1)
-        return pa.table([*[pa.array(np.full(len(a), x.as_py()), kind) for x, kind in zip(key, (pa.int32(), pa.int32(), pa.int64()))],
-                         pa.array(a), pa.array(b)], [*BLOCK, "a", "b"])
+        kept = np.zeros(rows.num_rows, bool)
+        for j, at in _lookalikes(key[0].as_py(), rows, matches):
+            kept[j] = kept[at] = True
+        return rows.filter(pa.array(kept))
     return run
 
 
-def _similar_in_block(size: int, percent: int):
-    """Keep a block's pairs whose full shingle sets reach the similarity."""
-    def run(pairs: pa.Table, texts: pa.Table) -> pa.Table:
-        ids, sets, sizes = [], [], []
-        for batch in texts.combine_chunks().to_batches():
-            for rows, data, ends in chunks(batch):
+def _similar_apart(matches: int, size: int, percent: int):
+    """Links between a part's lookalikes whose full shingle sets reach the similarity."""
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        sets, sizes = [], []
+        for batch in rows.combine_chunks().to_batches():
+            for _, data, ends in chunks(batch):
                 found, bounds = _shingle_sets(data, ends, size)
-                ids.append(rows.column(rows.schema.get_field_index("id")).to_numpy())
                 sets.append(found)
                 sizes.append(np.diff(bounds))
-        ids, sizes = np.concatenate(ids), np.concatenate(sizes)
+        ids, sizes = rows.column("id").to_numpy(), np.concatenate(sizes)
         names, shingle = np.unique(np.concatenate(sets), return_inverse=True)
         bounds = np.concatenate(([0], np.cumsum(sizes)))
-        a, b = pairs.column("a").to_numpy(), pairs.column("b").to_numpy()
-        order = np.argsort(a, kind="stable")
-        a, b = a[order], b[order]
-        links, marked = [], np.zeros(len(names), bool)
-        for i in np.flatnonzero(np.isin(ids, a)):
-            own = shingle[bounds[i]:bounds[i + 1]]
+        links, marked = [np.zeros((2, 0), np.int64)], np.zeros(len(names), bool)
+        for j, at in _lookalikes(key[0].as_py(), rows, matches):
+            own = shingle[bounds[j]:bounds[j + 1]]
             marked[own] = True
-            partners = b[np.searchsorted(a, ids[i]):np.searchsorted(a, ids[i], side="right")]
-            at = np.flatnonzero(np.isin(ids, partners) & (sizes > 0))
-            common = np.array([np.count_nonzero(marked[shingle[bounds[j]:bounds[j + 1]]]) for j in at], np.int64)
+            common = np.array([np.count_nonzero(marked[shingle[bounds[i]:bounds[i + 1]]]) for i in at], np.int64)
             marked[own] = False
             near = at[100 * common >= percent * (len(own) + sizes[at] - common)]
-            links.append(np.stack((np.full(len(near), ids[i]), ids[near])))
-        a, b = np.concatenate(links, 1) if links else np.zeros((2, 0), np.int64)
+            links.append(np.stack((ids[near], np.full(len(near), ids[j]))))
+        a, b = np.concatenate(links, 1)
         return pa.table([pa.array(a), pa.array(b)], ["a", "b"])
     return run
 
 
 def _links_apart(postings: DataFrame, found: DataFrame, signatures: DataFrame, texts: DataFrame,
                  matches: int, size: int, percent: int) -> DataFrame:
-    """Links between different components of ``found`` in postings too large for the neighbours to cover."""
+    """Links between different components of ``found`` in postings too large for the neighbours to cover.
+
+    Parts are compared twice, first by signatures alone, then by the texts of those that
+    look alike. So only documents are written and sent, never their pairs.
+    """
     large = postings.where(F.col("size") > NEIGHBOURS + 2).join(found, "id", "left").select(
         "place", "value", "size", "id", F.coalesce("component_id", "id").alias("component"))
     members = large.groupBy("place", "value", "component").agg(F.count("*").alias("n"))
@@ -183,11 +187,16 @@ def _links_apart(postings: DataFrame, found: DataFrame, signatures: DataFrame, t
                      F.transform(every, lambda part: F.struct(part.alias("part"), F.lit(True).alias("visits"))))
     posted = postings.groupBy("id").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("posted"))
     blocks = placed.select("place", "value", "id", "component", "main", F.inline(stops)).join(signatures.join(posted, "id"), "id")
-    pairs = stored(blocks.groupBy(*BLOCK).applyInArrow(_agreeing_apart(matches), "place int, value int, part long, a long, b long"), "pairs")
-    needed = pairs.select(*BLOCK, F.explode(F.array("a", "b")).alias("id")).distinct().join(texts, "id").select(
-        *BLOCK, "id", "text").toDF(*BLOCK, "id", "text")
-    return stored(pairs.groupBy(*BLOCK).cogroup(needed.groupBy(*BLOCK)).applyInArrow(
-        _similar_in_block(size, percent), "a long, b long"), "links")
+    alike = stored(blocks.groupBy(*BLOCK).applyInArrow(_with_lookalikes(matches), blocks.schema), "lookalikes")
+    links = stored(alike.join(_texts_of(texts, alike.select("id")), "id").groupBy(*BLOCK).applyInArrow(
+        _similar_apart(matches, size, percent), "a long, b long"), "links")
+    discard(alike)
+    return links
+
+
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of these ids; the other texts are left out before any further shuffle."""
+    return texts.join(ids.distinct(), "id", "left_semi")
 
 
 def _postings(signatures: DataFrame, prefix: int) -> DataFrame:
@@ -241,7 +250,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     agreeing = stored(
         pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
         .select("a", "b", "sketch_a", "sketch_b").mapInArrow(_agreeing(matches), "a long, b long"), "pairs")
-    links = agreeing.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select(
+    compared = _texts_of(texts, agreeing.select(F.explode(F.array("a", "b")).alias("id")))
+    links = agreeing.join(compared.toDF("a", "text_a"), "a").join(compared.toDF("b", "text_b"), "b").select(
         "a", "b", "text_a", "text_b").mapInArrow(_similar(shingle_words, percent), "a long, b long")
 
     found = components(links.unionAll(copies))
