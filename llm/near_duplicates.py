@@ -195,8 +195,12 @@ def _links_apart(postings: DataFrame, found: DataFrame, signatures: DataFrame, t
 
 
 def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The texts of these ids; the other texts are left out before any further shuffle."""
-    return texts.join(ids.distinct(), "id", "left_semi")
+    """The texts of these ids.
+
+    The ids are stored first, so Spark knows their size when it plans the join: few
+    enough go to all tasks and the other texts are never shuffled.
+    """
+    return texts.join(stored(ids.distinct(), "ids"), "id", "left_semi")
 
 
 def _postings(signatures: DataFrame, prefix: int) -> DataFrame:
