@@ -1,126 +1,95 @@
 """Scores of texts under a hierarchical Pitman-Yor language model.
 
-Each context is a restaurant whose customers are the words seen there. A table
-serves one word, and every table is a customer of the parent restaurant, which all
-contexts share; a new table of the parent serves a word never seen before. The context
-of a word is the class of the word before it: word endings are grouped into
-``CLASSES`` by the endings that follow them.
-
-Counts come from all training texts. Gibbs sweeps then seat the customers of every
-word anew, given how many tables all others have; words are independent within a
-sweep, so a sweep is one pass over the table of words. The probability of a word is
-the average over the ``SAMPLES`` sweeps after the first ``SETTLING`` ones.
-
-Texts are scored in blocks: a block is joined with the probabilities of its own
-distinct words, so no task holds the whole vocabulary.
+Every word is a context with a restaurant of its own, whose customers are the words
+that followed it in training. A table serves one word, and every table is a customer of
+the parent restaurant, which all contexts share; a new table of the parent serves a word
+never seen before. The end of a text is the context of the next text's first word.
+
+Counts come from all training texts. Gibbs sweeps then seat the customers of every pair
+of words anew: they leave with their tables and come back one by one, while all others
+stay seated. A pair seen once can only sit at one table, so sweeps pass over the other
+pairs. The probability of a word is the average over the ``SAMPLES`` sweeps after the
+first ``SETTLING`` ones.
+
+Texts are scored in blocks: a block is joined with the counts of its own distinct
+words and pairs, so no task holds the whole model.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm.store import discard, stored
-from llm.textbatch import chunks, word_spellings
+from llm.textbatch import chunks, mix, word_hashes
 
-CLASSES = 4
-ENDINGS = 256
-SETTLING, SAMPLES = 2, 3
-STRENGTH = 10.0
+SETTLING, SAMPLES = 2, 2
+STRENGTH, PARENT_STRENGTH = 1.0, 10.0
 # Bytes of a table's files whose texts make up one block, about.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
 
 END = np.uint64(0x5851F42D4C957F2D)
-_CLASSES = range(CLASSES)
+# Stands for the word before in rows that count a word after any other.
+ANY = np.uint64(0)
+_SHARED = [f"shared{i}" for i in range(SAMPLES)]
+_OWN = [f"own{i}" for i in range(SAMPLES)]
 
 
-def _tokens(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words and of each text's end, the ending before each, and token offsets.
+def _tokens(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words and of each text's end, and token offsets.
 
-    ``ENDINGS`` stands for the start of a text.
+    The token before the first one is the last one, which is an end as well.
     """
-    (words, _, endings), bounds = word_spellings(data, ends, 2, 2)
-    words = np.insert(words, bounds[1:], END)
-    endings = np.insert((endings % np.uint64(ENDINGS)).astype(np.int64), bounds[:-1], ENDINGS)
-    return words, endings, bounds + np.arange(len(bounds))
+    words, bounds = word_hashes(data, ends)
+    return np.insert(words, bounds[1:], END), bounds + np.arange(len(bounds))
 
 
-def _following(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word ending follows another."""
-    counts = np.zeros((ENDINGS, ENDINGS), np.int64)
-    for batch in batches:
-        for _, data, ends in chunks(batch):
-            _, before, bounds = _tokens(data, ends)
-            inner = np.ones(len(before), bool)
-            inner[bounds[:-1]] = False
-            pairs = before[:-1] * ENDINGS + before[1:]
-            counts += np.bincount(pairs[inner[:-1] & inner[1:]], minlength=ENDINGS ** 2).reshape(ENDINGS, ENDINGS)
-    first, second = np.nonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(first), pa.array(second), pa.array(counts[first, second])], ["first", "second", "n"])
-
-
-def ending_classes(counts: np.ndarray, seed: int = 31) -> np.ndarray:
-    """Group endings by what follows them; the last entry is the start of a text."""
-    totals = counts.sum(1)
-    expected = np.outer(totals, counts.sum(0)) / max(totals.sum(), 1)
-    left, values, _ = np.linalg.svd((counts - expected) / np.sqrt(expected + 1))
-    places = left[:, :CLASSES] * values[:CLASSES] / np.sqrt(totals + 1)[:, None]
-    random = np.random.default_rng(seed)
-    best, least = np.zeros(ENDINGS, int), np.inf
-    for _ in range(10):
-        centres = places[random.choice(ENDINGS, CLASSES, replace=False, p=(totals + 1) / (totals + 1).sum())]
-        for _ in range(30):
-            away = ((places[:, None] - centres) ** 2).sum(2)
-            nearest = away.argmin(1)
-            for k in _CLASSES:
-                weight = (totals + 1) * (nearest == k)
-                if weight.sum():
-                    centres[k] = weight @ places / weight.sum()
-        spread = ((totals + 1) * away.min(1)).sum()
-        if spread < least:
-            best, least = nearest, spread
-    return np.append(best, 0)
-
-
-def _counted(classes: np.ndarray):
-    """Training counts by class of every word of each block; words of other texts count 0."""
-    def merged(parts: list) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = (np.concatenate(x) for x in zip(*parts))
-        keys, place = np.unique(keys, return_inverse=True)
-        return keys, np.stack([np.bincount(place, counts[:, k], minlength=len(keys)) for k in _CLASSES], 1).astype(np.int64)
-
-    def rows(block: int, parts: list) -> Iterator[pa.RecordBatch]:
-        words, counts = merged(parts)
-        for i in range(0, len(words), 100_000):
-            part = slice(i, i + 100_000)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(words[part]), block)), pa.array(words[part].view(np.int64)),
-                 *[pa.array(counts[part, k]) for k in _CLASSES]], ["block", "word", *[f"c{k}" for k in _CLASSES]])
+def _pair(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + words)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {}
-        for batch in batches:
-            for part, data, ends in chunks(batch):
-                words, before, bounds = _tokens(data, ends)
-                learned = np.repeat(part.column(2).to_numpy(zero_copy_only=False), np.diff(bounds))
-                blocks = np.repeat(part.column(0).to_numpy(), np.diff(bounds))
-                key = words * np.uint64(2 * CLASSES) + (classes[before] * 2 + learned).astype(np.uint64)
-                for block in np.unique(blocks):
-                    here = blocks == block
-                    _, at, n = np.unique(key[here], return_index=True, return_counts=True)
-                    counts = np.zeros((len(at), CLASSES), np.int64)
-                    counts[np.arange(len(at)), classes[before[here][at]]] = n * learned[here][at]
-                    parts = held.setdefault(int(block), [])
-                    parts.append((words[here][at], counts))
-                    if len(parts) >= 16:
-                        held[int(block)] = [merged(parts)]
-        for block, parts in held.items():
-            yield from rows(block, parts)
-    return run
+
+def _summed(before: np.ndarray, words: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct pairs with the sums of their counts."""
+    keys = _pair(before, words)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return before[order[first]], words[order[first]], *[np.add.reduceat(x[order], first) for x in counts]
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct pairs and words: how often they are in training texts, and in others."""
+    held: dict[int, list] = {}
+    for batch in batches:
+        for rows, data, ends in chunks(batch):
+            words, bounds = _tokens(data, ends)
+            before = np.roll(words, 1)
+            learned = np.repeat(rows.column(2).to_numpy(zero_copy_only=False), np.diff(bounds)).astype(np.int64)
+            blocks = np.repeat(rows.column(0).to_numpy(), np.diff(bounds))
+            for block in np.unique(blocks):
+                here = blocks == block
+                parts = held.setdefault(int(block), [])
+                parts.append(_summed(before[here], words[here], learned[here], 1 - learned[here]))
+                if len(parts) >= 16:
+                    parts[:] = [_summed(*map(np.concatenate, zip(*parts)))]
+    while held:
+        block, parts = held.popitem()
+        pairs = _summed(*map(np.concatenate, zip(*parts)))
+        single = _summed(np.full(len(pairs[0]), ANY), *pairs[1:])
+        for before, words, n, others in (single, pairs):
+            # Rows of one context side by side take less room in a shuffle.
+            order = np.argsort(before)
+            for i in range(0, len(order), 100_000):
+                at = order[i:i + 100_000]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(at), block)), pa.array(before[at].view(np.int64)), pa.array(words[at].view(np.int64)),
+                     pa.array(n[at]), pa.array(others[at] > 0)], ["block", "before", "word", "n", "elsewhere"])
 
 
 def seated(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -142,60 +111,66 @@ def seated(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.
     return tables
 
 
-class _Totals:
-    """Customers and tables of every restaurant, and what follows from them."""
-
-    def __init__(self, customers: np.ndarray, tables: np.ndarray, words: int, discount: float, parent_discount: float):
-        self.discount, self.parent_discount = discount, parent_discount
-        self.new_table = (STRENGTH + discount * tables) / (STRENGTH + customers)
-        self.customers, self.tables = customers, tables
-        self.parent = STRENGTH + tables.sum()
-        self.unseen = self.new_table * (STRENGTH + parent_discount * words) / self.parent
-
-    def chances(self, counts: np.ndarray, tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A word's probability in the parent restaurant and in each context."""
-        shared = (tables.sum(1) - self.parent_discount) / self.parent
-        own = np.maximum(counts - self.discount * tables, 0) / (STRENGTH + self.customers)
-        return shared, own + self.new_table * shared[:, None]
-
-
-def _swept(totals: _Totals, sweep: int, collect: bool, last: bool):
-    """Add the current probabilities to the average, then seat all words anew."""
+def _swept(all_tables: int, discount: float, parent_discount: float, sweep: int):
+    """Seat the customers of every pair anew, given the tables of all others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            counts, tables, chances = (np.stack([batch.column(1 + CLASSES * i + k).to_numpy() for k in _CLASSES], 1) for i in range(3))
-            random = np.random.default_rng([sweep, int(batch.column(0)[0].as_py()) & 0xFFFFFFFF])
-            shared, now = totals.chances(counts, tables)
-            if collect:
-                chances = chances + (now / SAMPLES).astype(np.float32)
-            if not last:
-                pull = (STRENGTH + totals.discount * totals.tables) * shared[:, None]
-                tables = seated(counts.ravel(), pull.ravel(), totals.discount, random).reshape(-1, CLASSES)
-            columns = [pa.array(np.ascontiguousarray(x[:, k])) for x in (counts, tables, chances) for k in _CLASSES]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], batch.schema.names)
+            n, tables, total, shared, own = (batch.column(i).to_numpy() for i in range(2, 7))
+            random = np.random.default_rng([sweep, *(int(batch.column(i)[0].as_py()) & 0xFFFFFFFF for i in (0, 1))])
+            # The first customer always opens a table, so the weight is that of a second one.
+            parent = (shared - tables + 1 - parent_discount) / (PARENT_STRENGTH + all_tables - tables + 1)
+            tables = seated(n, (STRENGTH + discount * (own - tables + 1)) * parent, discount, random)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(tables), pa.array(total + tables * (sweep >= SETTLING))],
+                                             batch.schema.names[:5])
     return run
 
 
-def _scored(unseen: np.ndarray, classes: np.ndarray, tokens: int, words: int):
+def _tables(pairs: DataFrame, tables: str) -> DataFrame:
+    """Tables that serve each word, over all contexts, and tables in its own restaurant."""
+    none = F.lit(0).cast("long")
+    return pairs.select("word", F.expr(tables).alias("shared"), none.alias("own")).unionAll(
+        pairs.select("before", none, F.expr(tables))).groupBy("word").agg(F.sum("shared").alias("shared"), F.sum("own").alias("own"))
+
+
+def _scored(all_tables: np.ndarray, discount: float, parent_discount: float, tokens: int, words: int):
+    def lookup(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """Where each key stands in the sorted table; one past its end if nowhere."""
+        if not len(table):
+            return np.zeros(len(keys), int)
+        at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+        return np.where(table[at] == keys, at, len(table))
+
     def run(texts: pa.Table, known: pa.Table) -> pa.Table:
-        order = np.argsort(known.column("word").to_numpy().view(np.uint64))
-        table = known.column("word").to_numpy().view(np.uint64)[order]
-        count = np.append(known.column("n").to_numpy()[order], 0)
-        logs = np.log10(np.concatenate((np.stack([known.column(f"p{k}").to_numpy()[order] for k in _CLASSES], 1), unseen[None])))
+        before, word = (known.column(x).to_numpy().view(np.uint64) for x in ("before", "word"))
+        single, double = np.flatnonzero(before == ANY), np.flatnonzero(before != ANY)
+        single, keys = single[np.argsort(word[single])], _pair(before[double], word[double])
+        double, keys, table = double[np.argsort(keys)], np.sort(keys), word[single]
+        n, seats = known.column("n").to_numpy(), known.column("total").to_numpy() / SAMPLES
+        count, pair_count, pair_tables = (np.append(x, 0) for x in (n[single], n[double], seats[double]))
+        parent, onward = [], []
+        for i, everything in enumerate(all_tables):
+            shared, own = (np.append(known.column(f"{x}{i}").to_numpy()[single], 0) for x in ("shared", "own"))
+            chance = (shared - parent_discount) / (PARENT_STRENGTH + everything)
+            chance[-1] = (PARENT_STRENGTH + parent_discount * words) / (PARENT_STRENGTH + everything)
+            parent.append(chance)
+            onward.append((STRENGTH + discount * own) / (STRENGTH + count))
         parts = []
         for batch in texts.combine_chunks().to_batches():
             for rows, data, ends in chunks(batch):
-                found, before, bounds = _tokens(data, ends)
-                at = np.searchsorted(table, found)
-                at[at == len(table)] = 0
-                at = np.where(table[at] == found, at, len(table)) if len(table) else np.zeros(len(found), int)
-                n = count[at]
-                base = np.log10((n + 0.5) / (tokens + 0.5 * (words + 1)))
-                sums = [np.add.reduceat(x, bounds[:-1]) for x in (np.int64(n > 0), base, logs[at, classes[before]].astype(float))]
-                parts.append(pa.table([rows.column(rows.schema.get_field_index("id")), rows.column(rows.schema.get_field_index("learned")),
-                                       pa.array(np.diff(bounds)), *map(pa.array, sums)],
+                found, bounds = _tokens(data, ends)
+                at = lookup(found, table)
+                context, pair = np.roll(at, 1), lookup(_pair(np.roll(found, 1), found), keys)
+                learned = rows.column(rows.schema.get_field_index("learned"))
+                # Pairs whose one training text is in this block are not sent; only that text can hold them here.
+                once = (pair == len(keys)) & np.repeat(learned.to_numpy(zero_copy_only=False), np.diff(bounds))
+                customers, tables = pair_count[pair] + once, pair_tables[pair] + once
+                chance = (customers - discount * tables) / (STRENGTH + count[context])
+                chance += sum(o[context] * p[at] for o, p in zip(onward, parent)) / SAMPLES
+                base = np.log10((count[at] + 0.5) / (tokens + 0.5 * (words + 1)))
+                sums = [np.add.reduceat(x, bounds[:-1]) for x in (np.int64(count[at] > 0), base, np.log10(chance))]
+                parts.append(pa.table([rows.column(rows.schema.get_field_index("id")), learned, pa.array(np.diff(bounds)), *map(pa.array, sums)],
                                       ["id", "learned", "n_tokens", "n_known", "base_score", "score"]))
         return pa.concat_tables(parts) if parts else pa.table(
             {"id": texts.column("id"), "learned": texts.column("learned")} | {x: pa.array([], pa.int64()) for x in ("n_tokens", "n_known")}
@@ -203,6 +178,20 @@ def _scored(unseen: np.ndarray, classes: np.ndarray, tokens: int, words: int):
     return run
 
 
+def _in_blocks(docs: DataFrame, learn_from, id_column: str, text_column: str) -> DataFrame:
+    """The texts with the block of each, a part of a file; a table not read from files is written first."""
+    columns = [F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"),
+               F.coalesce(learn_from, F.lit(False)).alias("learned"), F.col(id_column).alias("id")]
+    try:
+        docs.select("_metadata.file_path")
+    except AnalysisException:
+        docs, columns = stored(docs.select(*columns), "texts"), ["text", "learned", "id"]
+    return docs.select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("part"),
+        F.ceil(F.col("_metadata.file_block_length") / BLOCK_BYTES).alias("pieces"), *columns,
+    ).select(F.xxhash64("part", F.pmod(F.xxhash64("id", "text"), "pieces")).alias("block"), "text", "learned", "id")
+
+
 def score_texts(docs: DataFrame, learn_from, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Log10 probability of every text, learning from the rows that ``learn_from`` selects.
 
@@ -210,46 +199,46 @@ def score_texts(docs: DataFrame, learn_from, id_column: str = "doc_id", text_col
     ``learned`` (whether the text was learned from), ``n_tokens``, ``n_known``
     (tokens seen in training), ``train_tokens``, ``base_score`` (under single-word
     counts with a half added to each) and ``score`` (under the model). A NULL or
-    empty text is an end alone. ``docs`` must be read from files.
+    empty text is an end alone. With nothing to learn from, all tokens are unknown.
     """
     kind = docs.schema[id_column].dataType.simpleString()
-    pieces = F.ceil(F.col("_metadata.file_block_length") / BLOCK_BYTES)
-    texts = docs.select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start", F.pmod(F.xxhash64(id_column), pieces)).alias("block"),
-        F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("learned"),
-        F.col(id_column).alias("id"))
-
-    follows = np.zeros((ENDINGS, ENDINGS), np.int64)
-    pairs = texts.where("learned").select("text").mapInArrow(_following, "first long, second long, n long")
-    for row in pairs.groupBy("first", "second").agg(F.sum("n").alias("n")).toLocalIterator():
-        follows[row["first"], row["second"]] = row["n"]
-    classes = ending_classes(follows)
-
-    names = [f"c{k}" for k in _CLASSES]
-    used = stored(texts.select("block", "text", "learned").mapInArrow(
-        _counted(classes), "block long, word long, " + ", ".join(f"{c} long" for c in names)), "block-words")
-    state = stored(used.groupBy("word").agg(*[F.sum(c).alias(c) for c in names]).where(" + ".join(names) + " > 0").select(
-        "word", *names, *[F.least(c, F.lit(1)).cast("long").alias(f"t{k}") for k, c in enumerate(names)],
-        *[F.lit(0).cast("float").alias(f"p{k}") for k in _CLASSES]), "words")
-    schema = ", ".join(f"{name} {dtype}" for name, dtype in state.dtypes)
-    all_tokens, unseen, discounts = " + ".join(names), np.zeros(CLASSES), None
+    texts = _in_blocks(docs, learn_from, id_column, text_column)
+    counted = "block long, before long, word long, n long, elsewhere boolean"
+    columns = texts.select("block", "text", "learned")
+    counts = stored(columns.where("learned").mapInArrow(_counted, counted).groupBy("before", "word").agg(F.sum("n").alias("n")), "pairs")
+    pairs, single = counts.where(f"before <> {ANY}"), counts.where(f"before = {ANY}").select("word", "n")
+
+    def share_of_once(df: DataFrame, column: str) -> float:
+        """The discount that the numbers of ones and twos suggest."""
+        once, twice = df.agg(F.count_if(F.col(column) == 1), F.count_if(F.col(column) == 2)).first()
+        return min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
+
+    tables, fixed = stored(_tables(pairs, "1L"), "tables"), stored(_tables(pairs.where("n = 1"), "1L"), "tables")
+    discount, parent_discount = share_of_once(pairs, "n"), share_of_once(tables, "shared")
+    seating = pairs.where("n > 1").select("before", "word", "n", F.lit(1).cast("long").alias("tables"), F.lit(0).cast("long").alias("total"))
+    samples, all_tables = [], []
     for sweep in range(SETTLING + SAMPLES):
-        sums = state.agg(F.count("*").alias("words"), *[F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in state.columns[1:1 + 2 * CLASSES]],
-                         *[F.count_if(F.expr(f"{x} = {n}")).alias(f"{kind_}{n}") for n in (1, 2)
-                           for kind_, x in (("word", all_tokens), ("own", "c0"))]).first()
-        if discounts is None:
-            discounts = [min(max(sums[f"{x}1"] / max(sums[f"{x}1"] + 2 * sums[f"{x}2"], 1), 0.1), 0.95) for x in ("own", "word")]
-        totals = _Totals(*[np.array([sums[f"{x}{k}"] for k in _CLASSES], float) for x in "ct"], sums["words"], *discounts)
-        collect, last = sweep >= SETTLING, sweep == SETTLING + SAMPLES - 1
-        unseen += totals.unseen / SAMPLES * collect
-        before, state = state, stored(state.mapInArrow(_swept(totals, sweep, collect, last), schema), "words")
-        discard(before)
-    tokens, words = int(totals.customers.sum()), int(sums["words"])
-
-    model = state.select("word", F.expr(all_tokens).alias("n"), *[f"p{k}" for k in _CLASSES])
-    known = used.select("block", "word").join(model, "word")
+        everything = tables.agg(F.coalesce(F.sum("shared"), F.lit(0))).first()[0]
+        others = seating.join(tables.select("word", "shared"), "word").join(tables.select(F.col("word").alias("before"), "own"), "before")
+        last, seating = seating, stored(others.select(*seating.columns, "shared", "own").mapInArrow(
+            _swept(everything, discount, parent_discount, sweep), "before long, word long, n long, tables long, total long"), "seating")
+        if sweep:
+            discard(last)
+        tables = stored(fixed.unionAll(_tables(seating, "tables")).groupBy("word").agg(F.sum("shared").alias("shared"), F.sum("own").alias("own")), "tables")
+        if sweep >= SETTLING:
+            all_tables.append(tables.agg(F.coalesce(F.sum("shared"), F.lit(0))).first()[0])
+            samples.append(tables.withColumnsRenamed({"shared": _SHARED[len(samples)], "own": _OWN[len(samples)]}))
+    tokens, words = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+
+    nothing = [F.lit(0).cast("long").alias(x) for x in _SHARED + _OWN]
+    model = reduce(lambda a, b: a.join(b, "word"), samples, single).select(
+        F.lit(int(ANY)).cast("long").alias("before"), "word", "n", F.lit(0).cast("long").alias("total"), *_SHARED, *_OWN).unionAll(
+        seating.select("before", "word", "n", "total", *nothing)).unionAll(
+        pairs.where("n = 1").select("before", "word", "n", F.lit(SAMPLES).cast("long"), *nothing))
+    used = columns.mapInArrow(_counted, counted).select("block", "before", "word", "elsewhere")
+    known = used.join(model, ["before", "word"]).where(f"n > 1 OR elsewhere OR before = {ANY}").drop("elsewhere")
     scored = texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-        _scored(unseen, classes, tokens, words),
+        _scored(np.array(all_tables, float), discount, parent_discount, tokens, words),
         f"id {kind}, learned boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("id").alias(id_column), "learned", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                          "base_score", "score")

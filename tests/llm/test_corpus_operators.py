@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from corpus_pipeline import remove_repeated_passages
+from llm import language_model
 from llm.chat_format import conversation_digests, format_conversations, parsed_turns
 from llm.components import components
 from llm.decontamination import contained_items
@@ -198,9 +200,7 @@ def test_toxicity_of_held_out_texts(spark):
 
 
 def test_language_model_counts_and_chances(spark, docs, texts):
-    folder = new_folder(docs, "texts")
-    docs.write.parquet(folder)
-    rows = score_texts(spark.read.parquet(folder), F.col("doc_id") % 3 != 1).collect()
+    rows = score_texts(docs, F.col("doc_id") % 3 != 1).collect()
     tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), None] for i, t in texts.items()}
     counts: dict = {}
     for i, words in tokens.items():
@@ -221,6 +221,72 @@ def test_language_model_beats_word_counts(spark, small_dir):
     assert rows and sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def seated_one_by_one(lines: list[str], discounts: tuple[float, float], sweeps: int):
+    """Plain Gibbs sampling: one customer at a time leaves and takes a seat again."""
+    pick, seats, above = random.Random(4), {}, {}
+    customers = [pair for line in lines for pair in zip(["", *line.split()], [*line.split(), ""])]
+    totals = {u: sum(u == v for v, _ in customers) for u, _ in customers}
+    own, chances = dict.fromkeys(totals, 0), []
+
+    def parent(word: str) -> float:
+        everything = language_model.PARENT_STRENGTH + sum(above.values())
+        return (above[word] - discounts[1]) / everything if above.get(word) else (
+            language_model.PARENT_STRENGTH + discounts[1] * sum(n > 0 for n in above.values())) / everything
+
+    def chance(before: str, word: str) -> float:
+        tables = seats.get((before, word), [])
+        new = language_model.STRENGTH + discounts[0] * own[before]
+        return (sum(tables) - discounts[0] * len(tables) + new * parent(word)) / (language_model.STRENGTH + totals[before])
+
+    for sweep in range(sweeps):
+        for before, word in customers:
+            tables = seats.setdefault((before, word), [])
+            if sweep:
+                at = pick.choices(range(len(tables)), tables)[0]
+                tables[at] -= 1
+                if not tables[at]:
+                    del tables[at]
+                    own[before] -= 1
+                    above[word] -= 1
+            new = (language_model.STRENGTH + discounts[0] * own[before]) * parent(word)
+            at = pick.choices(range(len(tables) + 1), [*[n - discounts[0] for n in tables], new])[0]
+            if at == len(tables):
+                tables.append(0)
+                own[before] += 1
+                above[word] = above.get(word, 0) + 1
+            tables[at] += 1
+        if sweep >= sweeps // 4:
+            chances.append({pair: chance(*pair) for pair in product(totals, totals)})
+    return {pair: np.mean([x[pair] for x in chances]) for pair in chances[0]}
+
+
+def test_language_model_agrees_with_a_plain_sampler(spark):
+    # Made up for the test: each word mostly has one successor.
+    pick = random.Random(8)
+    lines = [" ".join(pick.choice(["a b", "a b", "c d", "b", "d", "a c"]) for _ in range(pick.randint(1, 6))) for _ in range(60)]
+    asked = ["a b", "a d", "c d", "c b", "d a", "b"]
+    rows = [(i, line) for i, line in enumerate(lines + asked)]
+    found = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < len(lines)).collect()}
+    pairs = [pair for line in lines for pair in zip(["", *line.split()], [*line.split(), ""])]
+
+    def discount(counts: list[int]) -> float:
+        once, twice = counts.count(1), counts.count(2)
+        return min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
+
+    shared = [len({u for u, v in pairs if v == word}) for word in {v for _, v in pairs}]
+    plain = seated_one_by_one(lines, (discount([pairs.count(x) for x in set(pairs)]), discount(shared)), 200)
+    for i, line in enumerate(asked, len(lines)):
+        words = line.split()
+        assert found[i] == pytest.approx(sum(np.log10(plain[pair]) for pair in zip(["", *words], [*words, ""])), abs=0.12), line
+    # Only the word before "b" differs.
+    assert found[len(lines)] > found[len(lines) + 3] + 0.3
+
+
+def test_language_model_without_training_texts(spark, docs):
+    assert {r.n_known for r in score_texts(docs, F.lit(False)).collect()} == {0}
+    assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
 def test_seating_follows_the_chances():
     tables = seated(np.full(4000, 6), np.full(4000, 0.5), 0.4, np.random.default_rng(1))
     one_by_one, pick = [], np.random.default_rng(2)
