@@ -7,9 +7,9 @@ in splits.
 Reading cuts a file at each ``\r\n\r\nWARC/``. Every cut is only a candidate
 record, for a payload may hold the same bytes. A candidate names its successor:
 the offset at which its declared length ends. Tasks follow these offsets within
-their split; pointer jumping then joins the splits from the start of each file,
-and only records on that chain are kept. Payloads that were cut are put together
-from the candidates that they cover.
+stretches of some hundred candidates; pointer jumping then joins the stretches from
+the start of each file, compressed or not, and only records on that chain are kept.
+Payloads that were cut are put together from the candidates that they cover.
 """
 
 from __future__ import annotations
@@ -30,10 +30,11 @@ CUT = b"\r\n\r\n" + MAGIC
 # Copies of shorter payloads are written out in full.
 SHORTEST_REVISIT = 1000
 RECORDS_PER_FILE = 50_000
+STRETCH = 256
 
 _ID = "urn:x-page:"
 _FIELDS = "record_type string, record_id string, refers_to string, url string, payload_digest string, payload_bytes long"
-_CANDIDATE = f"path string, split long, at long, after long, leaves long, next_segment long, complete boolean, {_FIELDS}"
+_CANDIDATE = f"path string, split long, stretch long, at long, after long, leaves long, next_segment long, complete boolean, {_FIELDS}"
 
 
 def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url",
@@ -123,8 +124,8 @@ def _described(fields: dict, block: bytes | None) -> dict:
     return found | {"payload_digest": hashlib.sha1(payload).hexdigest(), "payload_bytes": len(payload)}
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each candidate's successor, and the offset at which the chain from it leaves the split."""
+def _candidates(stretch: int):
+    """Each candidate's successor, and the offset at which the chain from it leaves the stretch."""
     names = [x.split()[0] for x in _CANDIDATE.split(", ")]
     schema = pa.schema([(name, {"string": pa.string(), "long": pa.int64(), "boolean": pa.bool_()}[kind])
                         for name, kind in (x.split() for x in _CANDIDATE.split(", "))])
@@ -136,21 +137,23 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row["leaves"] = leaves[row["at"]] = after if after > rows[-1]["at"] else leaves.get(after)
         return pa.RecordBatch.from_pylist([{name: row[name] for name in names} for row in rows], schema)
 
-    rows: list[dict] = []
-    for path, split, at, following, value in _placed(batches):
-        if rows and (rows[0]["path"], rows[0]["split"]) != (path, split):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[dict] = []
+        for path, split, at, following, value in _placed(batches):
+            if rows and (len(rows) == stretch or (rows[0]["path"], rows[0]["split"]) != (path, split)):
+                yield finished(rows)
+                rows = []
+            start, length, fields = _parsed(value) or (0, -5, {})
+            complete = length >= 0 and start + length <= len(value)
+            rows.append({"path": path, "split": split, "stretch": rows[0]["at"] if rows else at, "at": at, "after": at + start + length + 4, "next_segment": following,
+                         "complete": complete, **_described(fields, value[start:start + length] if complete else None)})
+        if rows:
             yield finished(rows)
-            rows = []
-        start, length, fields = _parsed(value) or (0, -5, {})
-        complete = length >= 0 and start + length <= len(value)
-        rows.append({"path": path, "split": split, "at": at, "after": at + start + length + 4, "next_segment": following,
-                     "complete": complete, **_described(fields, value[start:start + length] if complete else None)})
-    if rows:
-        yield finished(rows)
+    return run
 
 
 def _walk(group: pd.DataFrame) -> pd.DataFrame:
-    """Records of one split that its entry leads to."""
+    """Records of one stretch that its entry leads to."""
     group = group.sort_values("at")
     expected, reached = group["entry"].iloc[0], []
     for at, after in zip(group["at"], group["after"]):
@@ -175,7 +178,7 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist([{"path": path, "at": at, "digest": found["payload_digest"], "size": found["payload_bytes"]}])
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, stretch: int = STRETCH) -> DataFrame:
     """The records of all WARC files in a folder.
 
     Columns: ``record_type``, ``record_id``, ``refers_to`` (of revisits), ``url``,
@@ -183,25 +186,25 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     two are those of the full payload, as the record states them. What follows a
     damaged record of a file can't be reached and isn't returned.
     """
-    local = stored(_segments(spark, folder).mapInArrow(_candidates, _CANDIDATE), "candidates")
+    local = stored(_segments(spark, folder).mapInArrow(_candidates(stretch), _CANDIDATE), "candidates")
     order = Window.partitionBy("path").orderBy("split")
     bases = local.groupBy("path", "split").agg(F.max("next_segment").alias("size")).select(
-        "path", "split", F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("base"),
-        F.count("*").over(Window.partitionBy("path")).alias("splits"))
+        "path", "split", F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("base"))
     found = local.join(bases, ["path", "split"]).withColumns(
         {name: F.col(name) + F.col("base") for name in ("at", "after", "leaves")})
 
-    # Pointer jumping: each round doubles how many splits a jump crosses.
+    # Pointer jumping: each round doubles how many stretches a jump crosses.
     entries = found.where("at = 0").select("path", "at")
     jumps = found.select("path", "at", F.col("leaves").alias("to")).dropna()
-    rounds = ceil(log2(bases.agg(F.max("splits")).first()[0] or 1))
+    stretches = local.groupBy("path").agg(F.count_distinct("split", "stretch").alias("n"))
+    rounds = ceil(log2(stretches.agg(F.max("n")).first()[0] or 1))
     for i in range(rounds):
         entries = stored(entries.unionAll(entries.join(jumps, ["path", "at"]).select("path", F.col("to").alias("at"))).distinct(), "entries")
         if i < rounds - 1:
             jumps = stored(jumps.join(jumps.select("path", F.col("at").alias("to"), F.col("to").alias("further")), ["path", "to"])
                            .select("path", "at", F.col("further").alias("to")), "jumps")
-    starts = found.join(entries, ["path", "at"], "left_semi").groupBy("path", "split").agg(F.min("at").alias("entry"))
-    chain = found.select("path", "split", "at", "after").join(starts, ["path", "split"]).groupBy("path", "split").applyInPandas(
+    starts = found.join(entries, ["path", "at"], "left_semi").groupBy("path", "split", "stretch").agg(F.min("at").alias("entry"))
+    chain = found.select("path", "split", "stretch", "at", "after").join(starts, ["path", "split", "stretch"]).groupBy("path", "split", "stretch").applyInPandas(
         _walk, "path string, split long, at long, reached boolean")
     records = stored(found.join(chain, ["path", "split", "at"], "left"), "records")
 

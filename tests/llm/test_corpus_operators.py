@@ -311,7 +311,7 @@ def test_archives_return_every_page(spark, compression):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")  # many splits a file
     try:
-        rows = read_archives(spark, folder).collect()
+        rows = read_archives(spark, folder, stretch=20).collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     got = {int(r.record_id.rpartition(":")[2]): r for r in rows}
