@@ -60,7 +60,7 @@ def test_postings_join_by_account_and_day(spark, small_dir, query):
         assert not any(account in line and "oper_date" not in line for line in keys)
 
 
-@pytest.mark.parametrize("query", [positions.balance_reconciliation], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("query", [positions.balance_reconciliation, positions.chained_month_end_balances], ids=lambda q: q.__name__)
 def test_account_sides_are_not_broadcast(spark, small_dir, query):
     # Even from a tiny file, a row per account and month end is joined by shuffling.
     assert "SortMergeJoin" in plan_of(query(spark, small_dir))
