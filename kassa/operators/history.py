@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kassa.operators.cleanse import choose_latest, choice_order, require_not_null, type_detail
+from kassa.operators.cleanse import choose_latest, choice_order, raw_key_text, require_not_null, type_detail
 from kassa.tables import FeedSpec
 
 
@@ -29,7 +29,7 @@ def held_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     typed_key = choose_latest(filtered, spec, by=("batch_no",), keep_order=True)
     deliveries = Window.partitionBy(*spec.key).orderBy("batch_no")
     so_far = deliveries.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    collision = F.raise_error(F.concat(F.lit(f"{spec.name}: two kept rows share the typed key "), F.to_json("__raw_key")))
+    collision = F.raise_error(F.concat(F.lit(f"{spec.name}: two kept rows share the typed key "), raw_key_text(spec, "__raw_key")))
     held = typed_key.withColumn("__held", F.max("__win").over(so_far)).withColumn(
         "__first", F.first("__raw_key").over(so_far)).where(
         F.when(F.col("__first") != F.col("__raw_key"), collision).otherwise(F.lit(True)))

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import Row
 
-from kassa.operators.cleanse import clean_feed, constraint_violations, upsert_by_key
+from kassa.operators.cleanse import choose_latest, clean_feed, constraint_violations, raw_key_text, upsert_by_key
 from kassa.tables import BALANCES, CURRENCIES, LEDGER_ACCOUNTS, POSTINGS
 
 
@@ -62,6 +62,14 @@ def test_key_collision_fails_whatever_is_read(spark):
             balances.select(*columns).collect()
 
 
+def test_usual_raw_keys_are_not_carried(spark):
+    rows = [("1", "31.01.2024", "5", "1", "10", 1), ("1", "31.1.2024", "6.0", "1", "11", 2)]
+    chosen = choose_latest(staged(spark, BALANCES, rows), BALANCES, keep_order=True)
+    got = {r.account_rk: (r["__raw_key"], r.text) for r in chosen.select("*", raw_key_text(BALANCES, "__raw_key").alias("text")).collect()}
+    unusual = '{"on_date":"31.1.2024","account_rk":"6.0"}'
+    assert got == {5: ("", '{"on_date":"31.01.2024","account_rk":"5"}'), 6: (unusual, unusual)}
+
+
 def test_untypeable_kept_value_fails(spark):
     rows = [("1", "2024-01-05", "1", "2", "8736,00", "5", 1)]
     with pytest.raises(Exception):
