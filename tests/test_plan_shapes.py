@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from kassa.plans import analysis, marts, monitoring, positions, quality, staging
+from kassa.plans import analysis, loading, marts, monitoring, positions, quality, staging
 
 
 def plan_of(df) -> str:
@@ -64,3 +64,9 @@ def test_postings_join_by_account_and_day(spark, small_dir, query):
 def test_account_sides_are_not_broadcast(spark, small_dir, query):
     # Even from a tiny file, a row per account and month end is joined by shuffling.
     assert "SortMergeJoin" in plan_of(query(spark, small_dir))
+
+
+def test_reloaded_tables_are_compared_without_joins(spark, small_dir):
+    compared = loading.load_rerun_idempotent(spark, small_dir)
+    assert "Join" not in plan_of(compared)
+    assert all(row.rows_equal and row.row_count for row in compared.collect())
