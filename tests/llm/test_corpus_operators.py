@@ -287,6 +287,18 @@ def test_language_model_without_training_texts(spark, docs):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_language_model_is_the_same_in_many_cells(spark, docs, monkeypatch):
+    def scores() -> dict:
+        return {r.doc_id: r for r in score_texts(docs.repartition(5), F.col("doc_id") % 3 != 1).collect()}
+
+    whole = scores()
+    monkeypatch.setattr(language_model, "CELL_TOKENS", docs.count())
+    cells = scores()
+    for i, row in cells.items():
+        assert row[:5] == whole[i][:5] and row.base_score == pytest.approx(whole[i].base_score)
+    assert sum(r.score for r in cells.values()) == pytest.approx(sum(r.score for r in whole.values()), rel=0.02)
+
+
 def test_seating_follows_the_chances():
     tables = seated(np.full(4000, 6), np.full(4000, 0.5), 0.4, np.random.default_rng(1))
     one_by_one, pick = [], np.random.default_rng(2)
