@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from kassa.plans import analysis, loading, marts, monitoring, positions, quality, staging
+from kassa.plans import analysis, loading, marts, monitoring, positions, quality, staging, statements
 
 
 def plan_of(df) -> str:
@@ -70,3 +70,17 @@ def test_reloaded_tables_are_compared_without_joins(spark, small_dir):
     compared = loading.load_rerun_idempotent(spark, small_dir)
     assert "Join" not in plan_of(compared)
     assert all(row.rows_equal and row.row_count for row in compared.collect())
+
+
+@pytest.mark.parametrize("query", [statements.account_statements], ids=lambda q: q.__name__)
+def test_postings_are_chosen_once(spark, small_dir, query):
+    # Shared shuffles show in the plan only without adaptive execution.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        plan = plan_of(query(spark, small_dir))
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sum(line.startswith("ReadSchema") and "debet_amount" in line for line in plan.splitlines()) == 1
