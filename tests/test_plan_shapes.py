@@ -86,7 +86,7 @@ def test_postings_are_chosen_once(spark, small_dir, query):
     assert sum(line.startswith("ReadSchema") and "debet_amount" in line for line in plan.splitlines()) == 1
 
 
-@pytest.mark.parametrize("query", [positions.account_daily_running_balance], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("query", [positions.account_daily_running_balance, positions.average_daily_balance], ids=lambda q: q.__name__)
 def test_days_are_filled_in_after_the_running_sum(spark, small_dir, query):
     # The plan lists the last step first.
     plan = plan_of(query(spark, small_dir))
