@@ -72,7 +72,7 @@ def test_reloaded_tables_are_compared_without_joins(spark, small_dir):
     assert all(row.rows_equal and row.row_count for row in compared.collect())
 
 
-@pytest.mark.parametrize("query", [statements.account_statements], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("query", [statements.account_statements, analysis.cross_currency_postings], ids=lambda q: q.__name__)
 def test_postings_are_chosen_once(spark, small_dir, query):
     # Shared shuffles show in the plan only without adaptive execution.
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
