@@ -26,7 +26,7 @@ def held_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """
     # One row per key and delivery, so a window holds no more rows than there are deliveries.
     filtered = require_not_null(raw, spec)
-    typed_key = choose_latest(filtered, spec, by=("batch_no",), keep_order=True)
+    typed_key = choose_latest(filtered, spec, by=("batch_no",), keep_order=True, key_together=True)
     deliveries = Window.partitionBy(*spec.key).orderBy("batch_no")
     so_far = deliveries.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     collision = F.raise_error(F.concat(F.lit(f"{spec.name}: two kept rows share the typed key "), raw_key_text(spec, "__raw_key")))

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from kassa.plans import analysis, loading, marts, monitoring, positions, quality, staging, statements
+from kassa.plans import analysis, loading, marts, monitoring, positions, quality, restatement, staging, statements
 
 
 def plan_of(df) -> str:
@@ -91,3 +91,8 @@ def test_days_are_filled_in_after_the_running_sum(spark, small_dir, query):
     # The plan lists the last step first.
     plan = plan_of(query(spark, small_dir))
     assert plan.index("Generate") < plan.index("Window")
+
+
+def test_posting_revisions_are_shuffled_once(spark, small_dir):
+    plan = plan_of(restatement.posting_revision_history(spark, small_dir))
+    assert sum(line.startswith("Arguments: hashpartitioning") for line in plan.splitlines()) == 1
