@@ -7,7 +7,10 @@ import io
 
 import pytest
 
+from kassa.operators.cleanse import clean_feed, upsert_by_key
 from kassa.plans import analysis, loading, marts, monitoring, positions, quality, restatement, staging, statements
+from kassa.sources.feeds import read_raw
+from kassa.tables import POSTINGS
 
 
 def plan_of(df) -> str:
@@ -93,6 +96,13 @@ def test_days_are_filled_in_after_the_running_sum(spark, small_dir, query):
     assert plan.index("Generate") < plan.index("Window")
 
 
+def test_an_upsert_reads_the_new_rows_once(spark, small_dir):
+    new = clean_feed(read_raw(spark, small_dir, POSTINGS), POSTINGS)
+    old = spark.createDataFrame(new.limit(1).collect(), POSTINGS.detail_schema)
+    plan = plan_of(upsert_by_key(old, new, POSTINGS, flag="is_new"))
+    assert sum(line.startswith("ReadSchema") for line in plan.splitlines()) == 1
+
+
 def test_posting_revisions_are_shuffled_once(spark, small_dir):
     plan = plan_of(restatement.posting_revision_history(spark, small_dir))
     assert sum(line.startswith("Arguments: hashpartitioning") for line in plan.splitlines()) == 1
