@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from kassa.plans import close
 from kassa.plans.loading import open_warehouse, raw_feeds, run_detail_load, stage_rows
+from kassa.plans.refresh import changed_days
 from kassa.sources.delimited import norm_path, read_feed_text, stage_files, transcode, write_options
 from kassa.sources.feeds import read_raw
 from kassa.sources.report_csv import (
@@ -162,3 +164,13 @@ def test_remote_paths_stay_whole():
     assert norm_path("s3a://bucket/feeds/a.csv") == "s3a://bucket/feeds/a.csv"
     assert norm_path("hdfs://name:8020/feeds/a.csv") == "hdfs://name:8020/feeds/a.csv"
     assert norm_path("file:///feeds/a.csv") == "/feeds/a.csv"
+
+
+def test_changed_days_are_those_whose_postings_differ(spark):
+    def held(*rows):
+        days = [(dt.datetime(2024, 1, day), account, 2, amount, amount) for day, account, amount in rows]
+        return spark.createDataFrame([(*r[:3], Decimal(r[3]), Decimal(r[4])) for r in days], POSTINGS.detail_schema)
+
+    old = held((1, 5, 10), (1, 6, 20), (2, 5, 10), (3, 5, 10), (4, 5, 10), (4, 6, 20))
+    new = held((1, 6, 20), (1, 5, 10), (2, 5, 11), (3, 5, 10), (3, 6, 10), (4, 5, 10), (5, 5, 10))
+    assert sorted(changed_days(old, new)) == [dt.date(2024, 1, day) for day in (2, 3, 4, 5)]
