version_history_repair: compare only accounts whose history changed

Symptom: Both turnovers were summed and shuffled for every account, though most histories need no repair.
Evidence: On sf0.1, 65 MB shuffled and 86 MB read back, 2221 CPU seconds a GB; the sums by month alone were 19 MB.
Fix: Account versions are first limited to accounts where the repair changed an end date of a version or of a rate of its currency.
Effect: at 1 GB of input CPU 2049 -> 1618 s, shuffle 8.81 -> 7.16 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.12 GB, longest task 44 -> 41 s, peak JVM execution memory of a task 1356 -> 604 MB; at 6 GB of input CPU 8791 -> 6567 s, shuffle 41.92 -> 42.30 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 6.70 GB, longest task 38 -> 40 s, peak JVM execution memory of a task 1989 -> 918 MB; with hot keys, at 1 GB of input CPU 1878 -> 1459 s, shuffle 7.76 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.08 GB, longest task 40 -> 43 s, peak JVM execution memory of a task 1356 -> 671 MB.

@@ -15,6 +15,20 @@ from kassa.tables import ACCOUNTS, EXCHANGE_RATES
 SUMS = ("debet", "credit")
 
 
+def accounts_with_changes(accounts: tuple[DataFrame, DataFrame], rates: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """``account_rk`` of the accounts whose turnover a repair can change; ids may repeat.
+
+    Each pair is a history as stored and as repaired. An account is listed if the end
+    of one of its versions, or of a rate of one of its currencies, was changed.
+    """
+    def changed(stored: DataFrame, repaired: DataFrame, key: str) -> DataFrame:
+        # A stored NULL end equals none, so it counts as changed: it never matches a day.
+        return stored.join(repaired, [key, "data_actual_date", "data_actual_end_date"], "left_anti").select(key)
+
+    revalued = accounts[0].join(changed(*rates, "currency_rk"), "currency_rk", "left_semi").select("account_rk")
+    return changed(*accounts, "account_rk").union(revalued)
+
+
 def version_history_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts whose monthly turnover changes with repaired histories of accounts and rates.
 
@@ -28,10 +42,11 @@ def version_history_repair(spark: SparkSession, source_dir: str) -> DataFrame:
         repaired_versions(rows, key).write.option("path", f"{wh.root}/ds/{name}_repaired").saveAsTable(table)
         return spark.table(table).withColumn("data_actual_end_date", F.coalesce("data_actual_end_date", ts_literal(HALF_YEAR[1])))
 
-    histories = {"stored": (d.accounts, d.rates), "repaired": (repaired(d.accounts, ACCOUNTS.name, "account_rk"),
-                                                             repaired(d.rates, EXCHANGE_RATES.name, "currency_rk"))}
-    marts = [account_turnover(d.postings, accounts, rates, *HALF_YEAR).withColumn("held", F.lit(held))
-             for held, (accounts, rates) in histories.items()]
+    accounts, rates = repaired(d.accounts, ACCOUNTS.name, "account_rk"), repaired(d.rates, EXCHANGE_RATES.name, "currency_rk")
+    changed = accounts_with_changes((d.accounts, accounts), (d.rates, rates))
+    histories = {"stored": (d.accounts, d.rates), "repaired": (accounts, rates)}
+    marts = [account_turnover(d.postings, versions.join(changed, "account_rk", "left_semi"), valued, *HALF_YEAR).withColumn("held", F.lit(held))
+             for held, (versions, valued) in histories.items()]
     zero = F.lit(0).cast("decimal(38,12)")
     sums = marts[0].unionAll(marts[1]).groupBy(F.trunc("on_date", "month").alias("month"), "account_rk").agg(*[
         F.coalesce(F.sum(F.when(F.col("held") == held, F.col(f"{side}_amount_rub"))), zero).cast("decimal(38,12)").alias(f"{held}_{side}_rub")

@@ -8,7 +8,7 @@ import io
 import pytest
 
 from kassa.operators.cleanse import clean_feed, upsert_by_key
-from kassa.plans import analysis, loading, marts, monitoring, positions, quality, restatement, staging, statements
+from kassa.plans import analysis, loading, marts, monitoring, positions, quality, repair, restatement, staging, statements
 from kassa.sources.feeds import read_raw
 from kassa.tables import POSTINGS
 
@@ -106,3 +106,9 @@ def test_an_upsert_reads_the_new_rows_once(spark, small_dir):
 def test_posting_revisions_are_shuffled_once(spark, small_dir):
     plan = plan_of(restatement.posting_revision_history(spark, small_dir))
     assert sum(line.startswith("Arguments: hashpartitioning") for line in plan.splitlines()) == 1
+
+
+def test_repaired_turnover_leaves_out_unchanged_accounts(spark, small_dir):
+    # Once for the stored and once for the repaired versions, besides the lookup of revalued accounts.
+    plan = plan_of(repair.version_history_repair(spark, small_dir))
+    assert sum(line.startswith("Join type: LeftSemi") for line in plan.splitlines()) >= 2

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import DataFrame
 
 from helpers import canonical, duck
 from kassa.operators.history import held_after, held_rows
@@ -141,6 +142,20 @@ def test_version_history_repair(spark, folder, loaded):
     assert canonical(repair.version_history_repair(spark, folder).collect()) == canonical(expected)
 
 
+def test_only_accounts_with_changed_histories_are_compared(spark):
+    def held(key: str, *rows) -> DataFrame:
+        dated = [(*row[:1], *(day and dt.datetime(2024, 1, day) for day in row[1:3]), *row[3:]) for row in rows]
+        columns = f"{key} bigint, data_actual_date timestamp_ntz, data_actual_end_date timestamp_ntz"
+        return spark.createDataFrame(dated, columns + (", currency_rk bigint" if key == "account_rk" else ""))
+
+    # Account 1 has a gap, 2 no end, 3 a currency whose rates have a gap, 4 nothing to repair, 5 no currency.
+    accounts = [held("account_rk", (1, 1, first_end, 7), (1, 9, 31, 7), (2, 1, last_end, 7), (3, 1, 31, 8), (4, 1, 9, 7), (4, 10, 31, 7), (5, 1, 31, None))
+                for first_end, last_end in ((5, None), (8, 31))]
+    rates = [held("currency_rk", (7, 1, 31), (8, 1, end), (8, 9, 31)) for end in (5, 8)]
+    changed = repair.accounts_with_changes(tuple(accounts), tuple(rates))
+    assert {row.account_rk for row in changed.collect()} == {1, 2, 3}
+
+
 def test_drilldown_adds_up_to_the_report(spark, folder):
     rows = statements.trial_balance_drilldown(spark, folder).collect()
     found = defaultdict(lambda: {"opening": [], "debet": [], "credit": []})
