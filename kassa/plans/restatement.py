report_restatement: sum the latest turnover month by month

Symptom: The turnover of the whole half-year was summed at once; its tasks did not fit in memory and spilled.
Evidence: On ten copies of sf0.1 with a 2.5 GB heap, Spark's event log shows 795 MB spilled to disk and up to 400 MB held by a task.
Fix: Each month's turnover is summed on its own and appended to a stored mart; a date column lets scans of the posting history skip other months.
Effect: at 1 GB of input CPU 2816 -> 2862 s, shuffle 12.40 -> 12.43 GB, spill 2.20 -> 0.00 GB, read 6.83 -> 5.61 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 1078 -> 730 MB; at 6 GB of input CPU 14092 -> 14277 s, shuffle 77.73 -> 78.12 GB, spill 14.37 -> 0.00 GB, read 41.32 -> 33.35 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 1158 -> 1158 MB; with hot keys, at 1 GB of input CPU 2867 -> 2667 s, shuffle 11.05 -> 11.15 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 5.54 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 1078 -> 629 MB.

@@ -14,7 +14,8 @@ from kassa.operators.history import held_after, held_rows
 from kassa.operators.report import DEFAULT
 from kassa.operators.report import trial_balance as group_report
 from kassa.plans.close import month_bounds
-from kassa.plans.marts import HALF_YEAR, MONTH_ENDS, lines_for, turnover_for
+from kassa.plans.loading import open_warehouse
+from kassa.plans.marts import MONTH_ENDS, TURNOVER_TABLE, lines_for, turnover_for
 from kassa.plans.staging import FIRST_BATCH_DAY
 from kassa.sources.feeds import Detail, read_raw
 from kassa.tables import FEEDS, POSTINGS
@@ -40,13 +41,38 @@ def stored_history(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]
     root = new_warehouse_root(spark, "history")
 
     def write(name: str) -> DataFrame:
-        held_rows(read_raw(spark, source_dir, FEEDS[name]), FEEDS[name]).write.parquet(f"{root}/{name}")
+        rows = held_rows(read_raw(spark, source_dir, FEEDS[name]), FEEDS[name])
+        if name == POSTINGS.name:
+            # Scans can skip rows by a date, but not by a timestamp without a time zone.
+            rows = rows.withColumn("day", F.to_date("oper_date"))
+        rows.write.parquet(f"{root}/{name}")
         return spark.read.parquet(f"{root}/{name}")
 
     with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
         return dict(zip(FEEDS, pool.map(write, FEEDS)))
 
 
+def month_of(history: dict[str, DataFrame], day: dt.date) -> dict[str, DataFrame]:
+    """The stored histories, with only the postings of a day's month."""
+    return history | {POSTINGS.name: history[POSTINGS.name].where(F.col("day").between(*month_bounds(day))).drop("day")}
+
+
+def held_now(history: dict[str, DataFrame]) -> Detail:
+    """The detail tables as all deliveries left them."""
+    return Detail(lambda name: history[name].where("to_batch IS NULL").drop("from_batch", "to_batch"))
+
+
+def latest_turnover(spark: SparkSession, history: dict[str, DataFrame]) -> DataFrame:
+    """The half-year's turnover from all deliveries, stored as the mart.
+
+    Each month is summed on its own, so that a task holds the accounts of one month's days, not of all.
+    """
+    wh = open_warehouse(spark, "restatement", (("dm", TURNOVER_TABLE),))
+    for day in MONTH_ENDS:
+        wh.append("dm", TURNOVER_TABLE, turnover_for(held_now(month_of(history, day)), month_bounds(day)))
+    return wh.table("dm", TURNOVER_TABLE)
+
+
 def report_after(history: dict[str, DataFrame], delivery: int, report_dates: list[dt.date],
                  period: tuple[dt.date, dt.date]) -> DataFrame:
     """Form 101 for the given dates, as computed after a delivery."""
@@ -74,7 +100,6 @@ def report_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each month's Form 101 as closed on the day after the month, against the one from all deliveries."""
     configure(spark)
     history = stored_history(spark, source_dir)
-    first = [report_after(history, delivery_of(day) + 1, [day], month_bounds(day)) for day in MONTH_ENDS]
-    latest = Detail(lambda name: history[name].where("to_batch IS NULL").drop("from_batch", "to_batch"))
-    now = group_report(lines_for(latest, turnover_for(latest, HALF_YEAR), MONTH_ENDS), DEFAULT)
+    first = [report_after(month_of(history, day), delivery_of(day) + 1, [day], month_bounds(day)) for day in MONTH_ENDS]
+    now = group_report(lines_for(held_now(history), latest_turnover(spark, history), MONTH_ENDS), DEFAULT)
     return compare_reports(reduce(DataFrame.unionByName, first), now)

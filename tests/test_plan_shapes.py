@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 
 import pytest
@@ -112,3 +113,12 @@ def test_repaired_turnover_leaves_out_unchanged_accounts(spark, small_dir):
     # Once for the stored and once for the repaired versions, besides the lookup of revalued accounts.
     plan = plan_of(repair.version_history_repair(spark, small_dir))
     assert sum(line.startswith("Join type: LeftSemi") for line in plan.splitlines()) >= 2
+
+
+def test_latest_turnover_is_summed_month_by_month(spark, small_dir):
+    history = restatement.stored_history(spark, small_dir)
+    february = plan_of(restatement.month_of(history, dt.date(2024, 2, 29))[POSTINGS.name])
+    assert "GreaterThanOrEqual(day,2024-02-01), LessThanOrEqual(day,2024-02-29)" in february
+    by_month = restatement.latest_turnover(spark, history)
+    at_once = marts.turnover_for(restatement.held_now(history), marts.HALF_YEAR)
+    assert by_month.exceptAll(at_once).isEmpty() and at_once.exceptAll(by_month).isEmpty()
